@@ -201,10 +201,11 @@ def quarantine_rejected(raw: DataFrame, min_weight: float = 0.5, min_depth: floa
 
 
 # --- reference SQL (DuckDB dialect) ----------------------------------------------
-# Used by the tests as an independent statement of what the cleaning returns, over a
-# view named depth_picks.
+# Independent statements of what the cleaning steps return, over a view named
+# depth_picks; the tests compare the Spark jobs with them.
 
-def _sql_number(col: str) -> str:
+def sql_number(col: str) -> str:
+    """The measurement reading rule on a text column."""
     t = f"trim({col}, ' ')"
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
@@ -213,57 +214,118 @@ def _sql_number(col: str) -> str:
     )
 
 
-def _sql_is_nan_text(col: str) -> str:
+def sql_is_nan_text(col: str) -> str:
     return f"coalesce(lower(trim(CAST({col} AS VARCHAR), ' ')) = 'nan', false)"
 
 
-def _sql_lon_lat() -> tuple[str, str, str, str]:
-    """Scale and series terms computing longitude/latitude from staged xi/eta columns."""
+def sql_with_lon_lat(select_sql: str, zone_sql: str = "54") -> str:
+    """Wrap a query having double columns easting and northing; add longitude, latitude."""
     from strataspark.functions.projection import BETA, DELTA, RECTIFYING_RADIUS_M, SCALE_FACTOR
 
     scale = repr(SCALE_FACTOR * RECTIFYING_RADIUS_M)
     xip = "xi" + "".join(f" - {b!r} * sin({2 * j} * xi) * cosh({2 * j} * eta)" for j, b in enumerate(BETA, 1))
     etap = "eta" + "".join(f" - {b!r} * cos({2 * j} * xi) * sinh({2 * j} * eta)" for j, b in enumerate(BETA, 1))
     lat = "chi" + "".join(f" + {d!r} * sin({2 * j} * chi)" for j, d in enumerate(DELTA, 1))
-    return scale, xip, etap, lat
-
-
-def clean_points_sql(source: str = "depth_picks", keep: tuple[str, ...] = (), zone_sql: str = "54") -> str:
-    scale, xip, etap, lat = _sql_lon_lat()
+    good = "coalesce(p_ok AND isfinite(p_lon) AND isfinite(p_lat), false)"
+    return f"""(
+WITH p0 AS ({select_sql}),
+p1 AS (SELECT *, isfinite(easting) AND isfinite(northing) AS p_ok, ({zone_sql}) * 6 - 183 AS p_lon0,
+              (northing - 10000000.0) / {scale} AS xi, (easting - 500000.0) / {scale} AS eta FROM p0),
+p2 AS (SELECT *, {xip} AS xip, {etap} AS etap FROM p1),
+p3 AS (SELECT *, asin(sin(xip) / cosh(etap)) AS chi FROM p2),
+p4 AS (SELECT *, p_lon0 + degrees(atan2(sinh(etap), cos(xip))) AS p_lon, degrees({lat}) AS p_lat FROM p3)
+SELECT * EXCLUDE (p_ok, p_lon0, xi, eta, xip, etap, chi, p_lon, p_lat),
+       CASE WHEN {good} THEN p_lon END AS longitude, CASE WHEN {good} THEN p_lat END AS latitude
+FROM p4)"""
+
+
+def clean_points_sql(source: str = "depth_picks", keep: tuple[str, ...] = ()) -> str:
     kept = "".join(f"{k}, " for k in keep)
-    nan_free = " AND ".join(
-        f"{c} IS NOT NULL AND NOT {_sql_is_nan_text(c)}" for c in MEASUREMENT_COLUMNS
-    )
-    return f"""
-WITH s1 AS (
-  SELECT {kept}survey_name, survey_line, vertex, segment_id,
-         {_sql_number('easting')} AS easting, {_sql_number('northing')} AS northing,
-         {_sql_number('elevation')} AS elevation, {_sql_number('aem_dem')} AS aem_dem,
-         {_sql_number('depth')} AS depth, depth_confidence, boundary_name, age_type,
-         CASE depth_confidence WHEN 'H' THEN 1.0 WHEN 'M' THEN 0.5 WHEN 'L' THEN 0.2 ELSE 0.0 END::DOUBLE
-           AS depth_conf_weight,
-         ({zone_sql}) * 6 - 183 AS lon0
+    nan_free = " AND ".join(f"{c} IS NOT NULL AND NOT {sql_is_nan_text(c)}" for c in MEASUREMENT_COLUMNS)
+    numbers = ", ".join(f"{sql_number(c)} AS {c}" for c in MEASUREMENT_COLUMNS)
+    inner = f"""
+SELECT * FROM (
+  SELECT {kept}survey_name, survey_line, vertex, segment_id, depth_confidence, boundary_name, age_type,
+         {numbers},
+         CAST(CASE depth_confidence WHEN 'H' THEN 1.0 WHEN 'M' THEN 0.5 WHEN 'L' THEN 0.2 ELSE 0.0 END AS DOUBLE)
+           AS depth_conf_weight
   FROM {source}
   WHERE {nan_free}
-), s2 AS (
-  SELECT *, isfinite(easting) AND isfinite(northing) AS ok,
-         (northing - 10000000.0) / {scale} AS xi, (easting - 500000.0) / {scale} AS eta
-  FROM s1 WHERE depth_conf_weight >= 0.5 AND depth >= 0
-), s3 AS (
-  SELECT *, {xip} AS xip, {etap} AS etap FROM s2
-), s4 AS (
-  SELECT *, asin(sin(xip) / cosh(etap)) AS chi FROM s3
-), s5 AS (
-  SELECT *, lon0 + degrees(atan2(sinh(etap), cos(xip))) AS lon_c, degrees({lat}) AS lat_c FROM s4
-)
-SELECT {kept}survey_name, survey_line, vertex, segment_id, easting, northing,
-       CASE WHEN coalesce(ok AND isfinite(lon_c) AND isfinite(lat_c), false) THEN lat_c END AS latitude,
-       CASE WHEN coalesce(ok AND isfinite(lon_c) AND isfinite(lat_c), false) THEN lon_c END AS longitude,
+) WHERE depth_conf_weight >= 0.5 AND depth >= 0"""
+    return f"""
+SELECT {kept}survey_name, survey_line, vertex, segment_id, easting, northing, latitude, longitude,
        elevation, aem_dem, depth, depth_confidence, boundary_name, age_type, depth_conf_weight,
-       TRY_CAST(trunc(easting / 100) AS INTEGER) AS grid_x,
-       TRY_CAST(trunc(northing / 100) AS INTEGER) AS grid_y
-FROM s5
+       TRY_CAST(trunc(easting / 100) AS INTEGER) AS grid_x, TRY_CAST(trunc(northing / 100) AS INTEGER) AS grid_y
+FROM {sql_with_lon_lat(inner)}
 """
 
 
 CLEAN_POINTS_SQL = clean_points_sql()
+
+_STAGES_SQL = f"""
+SELECT *,
+  NOT ({' OR '.join(f"{c} IS NULL OR {sql_is_nan_text(c)}" for c in MEASUREMENT_COLUMNS)}) AS s1,
+  coalesce(depth_confidence IN ('H', 'M'), false) AS s2,
+  coalesce({sql_number('depth')} >= 0, false) AS s3
+FROM depth_picks"""
+
+CLEANING_FUNNEL_SQL = f"""
+WITH f AS ({_STAGES_SQL})
+SELECT CAST(count(*) AS BIGINT) AS raw_rows, CAST(count(*) FILTER (WHERE s1) AS BIGINT) AS after_null_filter,
+       CAST(count(*) FILTER (WHERE s1 AND s2) AS BIGINT) AS after_confidence_filter,
+       CAST(count(*) FILTER (WHERE s1 AND s2 AND s3) AS BIGINT) AS after_depth_filter,
+       CAST(count(*) FILTER (WHERE s1 AND s2 AND s3) AS BIGINT) AS processed_rows
+FROM f"""
+
+FUNNEL_BY_UPLOAD_SQL = f"""
+WITH f AS ({_STAGES_SQL})
+SELECT upload_id, CAST(count(*) AS BIGINT) AS raw_rows, CAST(count(*) FILTER (WHERE s1) AS BIGINT) AS after_null_filter,
+       CAST(count(*) FILTER (WHERE s1 AND s2) AS BIGINT) AS after_confidence_filter,
+       CAST(count(*) FILTER (WHERE s1 AND s2 AND s3) AS BIGINT) AS after_depth_filter
+FROM f GROUP BY upload_id"""
+
+QUARANTINE_REJECTED_PICKS_SQL = f"""
+WITH f AS ({_STAGES_SQL})
+SELECT * EXCLUDE (s1, s2, s3),
+       CASE WHEN NOT s1 THEN 'missing_value' WHEN NOT s2 THEN 'low_confidence' ELSE 'bad_depth' END AS reason
+FROM f WHERE NOT (s1 AND s2 AND s3)"""
+
+SELECT_KNOWN_COLUMNS_SQL = "SELECT " + ", ".join(KNOWN_COLUMNS) + " FROM depth_picks"
+
+DROP_INCOMPLETE_SQL = (
+    "SELECT * FROM depth_picks WHERE "
+    + " AND ".join(f"{c} IS NOT NULL AND NOT {sql_is_nan_text(c)}" for c in MEASUREMENT_COLUMNS)
+)
+
+COERCE_NUMERIC_SQL = (
+    "SELECT upload_id, record_no, " + ", ".join(f"{sql_number(c)} AS {c}" for c in MEASUREMENT_COLUMNS)
+    + " FROM depth_picks"
+)
+
+CONFIDENCE_WEIGHT_SQL = """
+SELECT upload_id, record_no, depth_confidence,
+       CAST(CASE depth_confidence WHEN 'H' THEN 1.0 WHEN 'M' THEN 0.5 WHEN 'L' THEN 0.2 ELSE 0.0 END AS DOUBLE)
+         AS depth_conf_weight
+FROM depth_picks"""
+
+REPROJECT_SQL = "SELECT upload_id, record_no, easting, northing, longitude, latitude FROM " + sql_with_lon_lat(
+    f"SELECT upload_id, record_no, {sql_number('easting')} AS easting, {sql_number('northing')} AS northing "
+    "FROM depth_picks"
+)
+
+REPROJECT_BY_SURVEY_ZONE_SQL = (
+    "SELECT upload_id, record_no, survey_name, zone, longitude, latitude FROM "
+    + sql_with_lon_lat(
+        f"SELECT p.upload_id, p.record_no, p.survey_name, CAST(coalesce(s.zone, 54) AS INTEGER) AS zone, "
+        f"{sql_number('p.easting')} AS easting, {sql_number('p.northing')} AS northing "
+        "FROM depth_picks p LEFT JOIN surveys s ON p.survey_name = s.survey_name",
+        zone_sql="zone",
+    )
+)
+
+GRID_BINS_SQL = f"""
+WITH r AS (SELECT upload_id, record_no, {sql_number('easting')} AS e, {sql_number('northing')} AS n FROM depth_picks)
+SELECT upload_id, record_no,
+       TRY_CAST(trunc(e / 100) AS INTEGER) AS grid_x, TRY_CAST(trunc(n / 100) AS INTEGER) AS grid_y,
+       TRY_CAST(trunc(e / 50000) AS INTEGER) AS region_x, TRY_CAST(trunc(n / 50000) AS INTEGER) AS region_y
+FROM r"""

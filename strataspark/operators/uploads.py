@@ -254,3 +254,106 @@ def reupload_pick_changes(picks: DataFrame, uploads: DataFrame) -> DataFrame:
             F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed"),
         )
     )
+
+
+# --- reference SQL (DuckDB dialect) over views depth_picks, uploads and surveys ---------
+
+_MANIFEST_SQL = r"""
+SELECT DISTINCT upload_id, file_name, uploaded_at,
+       regexp_replace(file_name, '_[0-9]{8}_[0-9]{6}\.[^._/]+$', '') AS file_stem
+FROM uploads"""
+
+LATEST_UPLOAD_PER_FILE_SQL = f"""
+WITH m AS ({_MANIFEST_SQL})
+SELECT file_stem, arg_max(upload_id, (uploaded_at, upload_id)) AS upload_id, max(uploaded_at) AS uploaded_at,
+       CAST(count(DISTINCT upload_id) AS BIGINT) AS versions
+FROM m GROUP BY file_stem"""
+
+UPLOAD_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM uploads"
+
+ORPHAN_PICKS_SQL = """
+SELECT upload_id, CAST(count(*) AS BIGINT) AS n_rows FROM depth_picks
+WHERE upload_id NOT IN (SELECT upload_id FROM uploads) GROUP BY upload_id"""
+
+EMPTY_UPLOADS_SQL = """
+SELECT DISTINCT upload_id, file_name, uploaded_at FROM uploads
+WHERE upload_id NOT IN (SELECT upload_id FROM depth_picks)"""
+
+DUPLICATE_RAW_ROWS_SQL = """
+SELECT upload_id, record_no, CAST(count(*) AS BIGINT) AS copies FROM depth_picks
+GROUP BY ALL HAVING count(*) >= 2"""
+
+UNMATCHED_SURVEY_NAMES_SQL = r"""
+WITH names AS (
+  SELECT survey_name, CAST(count(*) AS BIGINT) AS n_rows FROM depth_picks
+  WHERE survey_name IS NOT NULL AND survey_name NOT IN (SELECT survey_name FROM surveys)
+  GROUP BY survey_name
+), cat AS (
+  SELECT lower(regexp_replace(survey_name, '^\s+|\s+$', '', 'g')) AS k, min(survey_name) AS catalog_match
+  FROM surveys GROUP BY 1
+)
+SELECT n.survey_name, n.n_rows, c.catalog_match
+FROM names n LEFT JOIN cat c ON lower(regexp_replace(n.survey_name, '^\s+|\s+$', '', 'g')) = c.k"""
+
+SURVEY_UPLOAD_ACTIVITY_SQL = f"""
+WITH m AS ({_MANIFEST_SQL}), c AS (SELECT upload_id, count(*) AS n FROM depth_picks GROUP BY upload_id)
+SELECT CAST(timezone('UTC', m.uploaded_at) AS DATE) AS upload_day, CAST(count(DISTINCT m.upload_id) AS BIGINT) AS uploads,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS picks
+FROM m LEFT JOIN c ON m.upload_id = c.upload_id GROUP BY 1"""
+
+SURVEY_UPLOAD_LATENCY_SQL = f"""
+WITH m AS ({_MANIFEST_SQL}),
+su AS (SELECT DISTINCT p.survey_name, p.upload_id, m.uploaded_at FROM depth_picks p JOIN m ON p.upload_id = m.upload_id),
+f AS (SELECT survey_name, min(uploaded_at) AS first_upload_at, CAST(count(DISTINCT upload_id) AS BIGINT) AS n_uploads
+      FROM su GROUP BY survey_name)
+SELECT s.survey_name, f.first_upload_at, f.n_uploads,
+       CAST(CAST(timezone('UTC', f.first_upload_at) AS DATE) - s.flown_to AS INTEGER) AS latency_days
+FROM surveys s JOIN f ON s.survey_name = f.survey_name"""
+
+CONFIDENCE_MIX_BY_SURVEY_SQL = """
+SELECT survey_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE depth_confidence = 'H') AS BIGINT) AS n_high,
+       CAST(count(*) FILTER (WHERE depth_confidence = 'M') AS BIGINT) AS n_medium,
+       CAST(count(*) FILTER (WHERE depth_confidence = 'L') AS BIGINT) AS n_low,
+       CAST(count(*) FILTER (WHERE depth_confidence IS NULL OR depth_confidence NOT IN ('H', 'M', 'L')) AS BIGINT)
+         AS n_other,
+       count(*) FILTER (WHERE depth_confidence = 'H') / count(*) AS high_share
+FROM depth_picks GROUP BY survey_name"""
+
+
+def _implausible_sql() -> str:
+    from strataspark.operators.cleaning import sql_number
+
+    def ok(x: str, y: str) -> str:
+        return f"({x} >= 100000 AND {x} < 900000 AND {y} >= 1000000 AND {y} < 10000000)"
+
+    return f"""
+WITH r AS (SELECT upload_id, record_no, survey_name, {sql_number('easting')} AS easting,
+                  {sql_number('northing')} AS northing FROM depth_picks)
+SELECT *, CASE WHEN {ok('northing', 'easting')} THEN 'swapped' ELSE 'out_of_range' END AS issue
+FROM r WHERE easting IS NOT NULL AND northing IS NOT NULL AND NOT isnan(easting) AND NOT isnan(northing)
+  AND NOT {ok('easting', 'northing')}"""
+
+
+IMPLAUSIBLE_POSITIONS_SQL = _implausible_sql()
+
+_CONTENT = ", ".join(PICK_CONTENT_COLUMNS)
+
+REUPLOAD_PICK_CHANGES_SQL = f"""
+WITH m AS ({_MANIFEST_SQL}),
+v AS (SELECT upload_id, file_stem,
+             lag(upload_id) OVER (PARTITION BY file_stem ORDER BY uploaded_at, upload_id) AS previous_upload_id FROM m),
+c AS (SELECT DISTINCT upload_id, {_CONTENT} FROM depth_picks WHERE upload_id IN (SELECT upload_id FROM m)),
+cur AS (SELECT v.upload_id AS vid, {_CONTENT} FROM v JOIN c ON c.upload_id = v.upload_id
+        WHERE v.previous_upload_id IS NOT NULL),
+prev AS (SELECT v.upload_id AS vid, {_CONTENT} FROM v JOIN c ON c.upload_id = v.previous_upload_id),
+kept AS (SELECT vid, count(*) AS n FROM (SELECT * FROM cur INTERSECT SELECT * FROM prev) GROUP BY vid),
+ncur AS (SELECT vid, count(*) AS n FROM cur GROUP BY vid),
+nprev AS (SELECT vid, count(*) AS n FROM prev GROUP BY vid)
+SELECT v.upload_id, v.file_stem, v.previous_upload_id,
+       CAST(coalesce(kept.n, 0) AS BIGINT) AS rows_kept,
+       CAST(coalesce(ncur.n, 0) - coalesce(kept.n, 0) AS BIGINT) AS rows_added,
+       CAST(coalesce(nprev.n, 0) - coalesce(kept.n, 0) AS BIGINT) AS rows_removed
+FROM v LEFT JOIN kept ON kept.vid = v.upload_id LEFT JOIN ncur ON ncur.vid = v.upload_id
+     LEFT JOIN nprev ON nprev.vid = v.upload_id
+WHERE v.previous_upload_id IS NOT NULL"""

@@ -129,7 +129,7 @@ def cell_bucket(buckets: int):
 
 
 def start_anomaly_alerts(picks: DataFrame, store_path: str, alerts_path: str, checkpoint: str,
-                         buckets: int = 256, threshold: float = 50.0) -> StreamingQuery:
+                         buckets: int = 64, threshold: float = 50.0) -> StreamingQuery:
     """Keep the depth-anomaly list current as picks arrive.
 
     Each batch's cleaned points are stored in a folder of their own (named by batch id,
@@ -141,7 +141,8 @@ def start_anomaly_alerts(picks: DataFrame, store_path: str, alerts_path: str, ch
     spark = picks.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        points = batch.withColumn("cell_bucket", cell_bucket(buckets))
+        # One file per bucket: the batch is shuffled by bucket before the partitioned write.
+        points = batch.withColumn("cell_bucket", cell_bucket(buckets)).repartition("cell_bucket")
         points.write.mode("overwrite").partitionBy("cell_bucket").parquet(f"{store_path}/batch_id={batch_id}")
         touched = [r[0] for r in points.select("cell_bucket").where(F.col("cell_bucket").isNotNull())
                    .distinct().collect()]
@@ -157,7 +158,7 @@ def start_anomaly_alerts(picks: DataFrame, store_path: str, alerts_path: str, ch
               if f.name not in ("cell_bucket", "marker")],
             "cell_bucket", F.lit(True).alias("marker"),
         )
-        (alerts.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (alerts.unionByName(markers).repartition("cell_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cell_bucket").parquet(alerts_path))
 
     return (
