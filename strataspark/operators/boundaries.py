@@ -93,3 +93,60 @@ def survey_extent(points: DataFrame) -> DataFrame:
         F.min("latitude").alias("min_latitude"),
         F.max("latitude").alias("max_latitude"),
     )
+
+
+# --- reference SQL (DuckDB dialect) over a view named depth_picks ------------------------
+
+def _points_sql(body: str) -> str:
+    from strataspark.operators.cleaning import CLEAN_POINTS_SQL
+
+    return f"WITH clean_points AS ({CLEAN_POINTS_SQL}),\n{body}"
+
+
+def _r2(expr: str) -> str:
+    return f"CAST(TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 2)) AS DOUBLE)"
+
+
+BOUNDARY_DEPTH_ROLLUP_SQL = _points_sql(f"""
+c AS (SELECT * FROM clean_points WHERE depth_confidence IN ('H', 'M'))
+SELECT CASE grouping(boundary_name, age_type) WHEN 0 THEN 'boundary_age' WHEN 1 THEN 'boundary' ELSE 'total' END
+         AS level,
+       boundary_name, age_type, CAST(count(*) AS BIGINT) AS points, {_r2('avg(depth)')} AS avg_depth,
+       {_r2('stddev_samp(depth)')} AS depth_variability
+FROM c GROUP BY ROLLUP (boundary_name, age_type)""")
+
+BOUNDARY_AGE_PIVOT_SQL = _points_sql(f"""
+c AS (SELECT * FROM clean_points WHERE depth_confidence IN ('H', 'M'))
+SELECT boundary_name,
+       CAST(count(*) FILTER (WHERE age_type = 'BASE') AS BIGINT) AS base_points,
+       {_r2("avg(depth) FILTER (WHERE age_type = 'BASE')")} AS base_avg_depth,
+       CAST(count(*) FILTER (WHERE age_type = 'TOP') AS BIGINT) AS top_points,
+       {_r2("avg(depth) FILTER (WHERE age_type = 'TOP')")} AS top_avg_depth
+FROM c GROUP BY boundary_name""")
+
+DEPTH_HISTOGRAM_SQL = _points_sql("""
+b AS (SELECT boundary_name, CAST(floor(depth / 10) * 10 AS DOUBLE) AS bin_start FROM clean_points)
+SELECT boundary_name, bin_start, CAST(count(*) AS BIGINT) AS n_points FROM b GROUP BY ALL""")
+
+UNIT_THICKNESS_SQL = _points_sql("""
+u AS (
+  SELECT survey_name, survey_line, vertex, boundary_name,
+         CAST(count(*) FILTER (WHERE age_type = 'TOP') AS BIGINT) AS top_points,
+         CAST(count(*) FILTER (WHERE age_type = 'BASE') AS BIGINT) AS base_points,
+         avg(depth) FILTER (WHERE age_type = 'TOP') AS top_depth,
+         avg(depth) FILTER (WHERE age_type = 'BASE') AS base_depth
+  FROM clean_points
+  WHERE survey_name IS NOT NULL AND survey_line IS NOT NULL AND vertex IS NOT NULL
+    AND boundary_name IS NOT NULL AND age_type IN ('TOP', 'BASE')
+  GROUP BY ALL
+)
+SELECT *, base_depth - top_depth AS thickness FROM u WHERE top_points > 0 AND base_points > 0""")
+
+SURVEY_EXTENT_SQL = _points_sql("""
+e AS (
+  SELECT survey_name, CAST(count(*) AS BIGINT) AS n_points, CAST(count(DISTINCT survey_line) AS BIGINT) AS n_lines,
+         min(longitude) AS min_longitude, max(longitude) AS max_longitude,
+         min(latitude) AS min_latitude, max(latitude) AS max_latitude
+  FROM clean_points GROUP BY survey_name
+)
+SELECT * FROM e""")

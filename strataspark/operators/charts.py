@@ -85,3 +85,64 @@ def report_preview(anomalies_sorted: DataFrame, n: int = 5) -> DataFrame:
     top = anomalies_sorted.orderBy(*order).limit(int(n))
     ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("position", *ANOMALY_COLUMNS)
+
+
+# --- reference SQL (DuckDB dialect) over a view named depth_picks ------------------------
+
+def _report_sql(name: str) -> str:
+    from strataspark.operators import reports
+
+    return {
+        "survey_summary": reports.SURVEY_SUMMARY_SQL,
+        "depth_anomaly": reports.DEPTH_ANOMALY_SQL,
+        "boundary_depth": reports.BOUNDARY_DEPTH_SQL,
+        "regional_coverage": reports.REGIONAL_COVERAGE_SQL,
+    }[name]
+
+
+LOAD_REPORT_SQL = f"SELECT * FROM ({_report_sql('survey_summary')})"
+
+DEPTH_VS_ELEVATION_SQL = f"""
+SELECT max_elevation, CAST(avg_depth AS DOUBLE) AS avg_depth, depth_rank FROM ({_report_sql('survey_summary')})"""
+
+ANOMALY_MAP_SQL = f"""
+SELECT CAST(longitude AS DOUBLE) AS longitude, CAST(latitude AS DOUBLE) AS latitude,
+       CAST(depth_anomaly AS DOUBLE) AS depth_anomaly
+FROM ({_report_sql('depth_anomaly')})"""
+
+NAMED_BOUNDARIES_SQL = f"""
+SELECT boundary_name, avg_depth, centroid_longitude, centroid_latitude
+FROM ({_report_sql('boundary_depth')}) WHERE boundary_name IS NOT NULL"""
+
+REGIONAL_QUALITY_SQL = f"""
+SELECT centroid_longitude, centroid_latitude, avg_depth, n_points,
+       CAST(high_conf_points AS DOUBLE) / n_points * 100 AS conf_ratio
+FROM ({_report_sql('regional_coverage')})"""
+
+
+def _column_profile_sql() -> str:
+    cols = list(ANOMALY_COLUMNS)
+    parts = [
+        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS non_null, CAST(count(*) AS BIGINT) AS total_rows "
+        f"FROM a"
+        for c in cols
+    ]
+    return f"WITH a AS ({_report_sql('depth_anomaly')})\n" + "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS rows_written FROM ({_report_sql(name)})"
+    for name in ("survey_summary", "depth_anomaly", "boundary_depth", "regional_coverage")
+)
+
+PUBLISH_CHART_DATASETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset_name, CAST(count(*) AS BIGINT) AS rows_written FROM ({sql})"
+    for name, sql in (
+        ("depth_vs_elevation", DEPTH_VS_ELEVATION_SQL),
+        ("anomaly_map", ANOMALY_MAP_SQL),
+        ("named_boundaries", NAMED_BOUNDARIES_SQL),
+        ("regional_quality", REGIONAL_QUALITY_SQL),
+    )
+)

@@ -336,3 +336,16 @@ bins AS (
 )
 SELECT * FROM regions WHERE n_points > 10 ORDER BY n_points DESC
 """)
+
+SURVEY_TOP_VERTICES_SQL = f"SELECT * FROM ({SURVEY_SUMMARY_SQL}) WHERE depth_rank <= 10"
+
+SURVEY_SUMMARY_WITH_CATALOG_SQL = f"""
+SELECT s.*, c.operator, c.zone FROM ({SURVEY_SUMMARY_SQL}) s LEFT JOIN surveys c ON s.survey_name = c.survey_name"""
+
+REPORT_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, * FROM (
+  SELECT * FROM ({DEPTH_ANOMALY_SQL})
+  ORDER BY depth_anomaly DESC, vertex, survey_line, longitude, latitude, depth, cell_avg_depth,
+           cell_std_depth NULLS FIRST, cell_points, grid_x, grid_y
+  LIMIT 5
+)"""

@@ -72,3 +72,19 @@ def upsert_latest_files(spark: SparkSession, picks: DataFrame, uploads: DataFram
     """Merge all ``picks`` at once and return the table as readers see it."""
     merge_uploads(spark, picks, uploads, table_path, merge_id, reset=reset)
     return read_upserted(spark, table_path, uploads)
+
+
+def _upsert_sql() -> str:
+    from strataspark.operators.cleaning import clean_points_sql
+
+    latest = r"""(
+  SELECT file_stem, arg_max(upload_id, (uploaded_at, upload_id)) AS upload_id FROM (
+    SELECT DISTINCT upload_id, uploaded_at,
+           regexp_replace(file_name, '_[0-9]{8}_[0-9]{6}\.[^._/]+$', '') AS file_stem FROM uploads)
+  GROUP BY file_stem)"""
+    source = f"(SELECT p.*, l.file_stem FROM depth_picks p JOIN {latest} l ON p.upload_id = l.upload_id) AS src"
+    return clean_points_sql(source, keep=("upload_id", "file_stem", "record_no"))
+
+
+# Reference SQL (DuckDB dialect) of the merged table, over views depth_picks and uploads.
+INGEST_UPSERT_BY_FILE_SQL = _upsert_sql()
