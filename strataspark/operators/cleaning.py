@@ -123,12 +123,12 @@ def clean_points(
     df = df.where(F.col("depth") >= F.lit(float(min_depth)))
     df = add_lon_lat(df, zone=zone)
     df = add_grid_cells(df)
-    order = [k for k in keep] + [c for c in PROCESSED_COLUMNS if c in df.columns]
-    order += [c for c in ("longitude", "latitude") if c not in order]
-    if "longitude" not in known.columns:
-        # Absent coordinate columns are appended after the weight, longitude first.
-        base = [c for c in order if c not in ("longitude", "latitude", "grid_x", "grid_y")]
-        order = base + ["longitude", "latitude", "grid_x", "grid_y"]
+    # Coordinates keep their place when the input had them; missing ones are appended
+    # after the weight, longitude first.
+    present = [c for c in KNOWN_COLUMNS if c in known.columns or c not in ("longitude", "latitude")]
+    present = [c for c in present if c in df.columns]
+    appended = [c for c in ("longitude", "latitude") if c not in known.columns]
+    order = [*keep, *present, "depth_conf_weight", *appended, "grid_x", "grid_y"]
     return df.select(*order)
 
 
