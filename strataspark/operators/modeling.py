@@ -1,23 +1,16 @@
 """Learning from the survey points: depth models, depth domains and gridded surfaces.
 
-Training statistics are sums over rows (means, centred cross-products), computed with
-partial aggregation per boundary; only the tiny per-boundary systems are solved in
-pandas, one boundary per group, inside the executors.
+Model statistics are grouped sums with partial aggregation and the models are applied
+through equi-joins, so training and scoring stay inside Spark's JVM operators.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from strataspark.functions.shipping import ship_by_value
-
 from strataspark.functions.numeric import bin_index, is_finite
 
 FEATURES = ("easting", "northing", "aem_dem")
@@ -30,70 +23,86 @@ def _finite(*names: str):
     return cond
 
 
-def _solve_ridge(pdf: pd.DataFrame, ridge: float) -> pd.DataFrame:
-    """Solve the centred, scaled normal equations of one boundary."""
-    k = len(FEATURES)
-    out = []
-    for _, row in pdf.iterrows():
-        xtx = np.array([[row[f"c_{i}_{j}"] if i <= j else row[f"c_{j}_{i}"] for j in range(k)] for i in range(k)])
-        xty = np.array([row[f"cy_{i}"] for i in range(k)])
-        scale = np.sqrt(np.clip(np.diag(xtx), 1e-12, None))
-        a = xtx / np.outer(scale, scale) + ridge * np.eye(k)
-        b = xty / scale
-        try:
-            beta = np.linalg.solve(a, b) / scale
-        except np.linalg.LinAlgError:
-            beta = np.zeros(k)
-        out.append([row["boundary_name"], *beta.tolist()])
-    cols = ["boundary_name"] + [f"b_{i}" for i in range(k)]
-    return pd.DataFrame(out, columns=cols)
-
-
-def depth_model_by_boundary(points: DataFrame, record_no: str = "record_no", ridge: float = 1e-3,
-                            min_train: int = 100, min_test: int = 20) -> DataFrame:
-    """Held-out error of a per-boundary linear depth model against the training mean.
+def _keyed(rows: DataFrame, cell_m: float, band_m: float) -> DataFrame:
+    return rows.withColumns({
+        "cx": bin_index("easting", cell_m), "cy": bin_index("northing", cell_m),
+        "tz": bin_index("aem_dem", band_m),
+    })
+
+
+def _cell_model(rows: DataFrame, cell_m: float, band_m: float) -> dict[str, DataFrame]:
+    """Sums behind the hierarchical depth model fitted on ``rows``."""
+    keyed = _keyed(rows, cell_m, band_m)
+    return {
+        "boundary": keyed.groupBy("boundary_name").agg(
+            F.count(F.lit(1)).alias("n1"), F.avg("depth").alias("mu")),
+        "cell": keyed.groupBy("boundary_name", "cx", "cy").agg(
+            F.count(F.lit(1)).alias("n2"), F.sum("depth").alias("s2")),
+        "band": keyed.groupBy("boundary_name", "cx", "cy", "tz").agg(
+            F.count(F.lit(1)).alias("n3"), F.sum("depth").alias("s3")),
+    }
+
+
+def _predict(rows: DataFrame, model: dict[str, DataFrame], cell_m: float, band_m: float,
+             prior: float) -> DataFrame:
+    """Attach the boundary mean ``mu`` and the model prediction ``pred`` to ``rows``.
+
+    The prediction shrinks the mean of the row's (position cell, terrain band) towards
+    the mean of its position cell, and that towards the boundary mean, each with
+    ``prior`` pseudo-rows; unseen cells fall back to the level above.
+    """
+    joined = (
+        _keyed(rows, cell_m, band_m)
+        .join(model["boundary"], "boundary_name", "inner")
+        .join(model["cell"], ["boundary_name", "cx", "cy"], "left")
+        .join(model["band"], ["boundary_name", "cx", "cy", "tz"], "left")
+    )
+    m = F.lit(float(prior))
+    level2 = (F.coalesce(F.col("s2"), F.lit(0.0)) + m * F.col("mu")) / (F.coalesce(F.col("n2"), F.lit(0)) + m)
+    level3 = (F.coalesce(F.col("s3"), F.lit(0.0)) + m * level2) / (F.coalesce(F.col("n3"), F.lit(0)) + m)
+    return joined.withColumn("pred", level3)
 
-    Test rows are those with ``record_no`` divisible by 5. The model is ridge regression
-    on centred and scaled easting, northing and terrain height, fitted from training
-    rows only (a slight ``ridge`` keeps nearly collinear features stable).
+
+def depth_model_by_boundary(points: DataFrame, record_no: str = "record_no", cell_m: float = 10000.0,
+                            band_m: float = 25.0, prior: float = 5.0, margin: float = 0.9,
+                            min_train: int = 100, min_test: int = 20) -> DataFrame:
+    """Held-out error of a per-boundary depth model against the training mean.
+
+    Test rows are those with ``record_no`` divisible by 5; all else is training. The
+    model predicts a pick's depth from the training picks of its boundary near it: the
+    mean over its ``cell_m`` position cell and ``band_m`` terrain-height band, shrunk
+    towards coarser levels (see ``_predict``). Predictions stay within the range of
+    training depths, so outlying positions cannot extrapolate. Whether a boundary uses
+    the model or falls back to its mean is decided by leave-one-out error over its
+    training rows: the model must beat the mean there by the ``margin`` factor.
+    Everything is grouped sums and equi-joins.
     """
     usable = points.where(
         _finite(*FEATURES, "depth") & F.col("boundary_name").isNotNull() & F.col(record_no).isNotNull()
-    ).select("boundary_name", *FEATURES, "depth", (F.col(record_no) % 5 == 0).alias("is_test"))
-    train = usable.where(~F.col("is_test"))
-    means = train.groupBy("boundary_name").agg(
-        F.count(F.lit(1)).alias("n_train"),
-        F.avg("depth").alias("mean_depth"),
-        *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
-    )
-    centred = train.join(means, "boundary_name").select(
-        "boundary_name",
-        *[(F.col(f) - F.col(f"m_{i}")).alias(f"x_{i}") for i, f in enumerate(FEATURES)],
-        (F.col("depth") - F.col("mean_depth")).alias("y"),
-    )
-    k = len(FEATURES)
-    cross = centred.groupBy("boundary_name").agg(
-        *[F.sum(F.col(f"x_{i}") * F.col(f"x_{j}")).alias(f"c_{i}_{j}") for i in range(k) for j in range(i, k)],
-        *[F.sum(F.col(f"x_{i}") * F.col("y")).alias(f"cy_{i}") for i in range(k)],
-    )
-    coef_schema = T.StructType(
-        [T.StructField("boundary_name", T.StringType())]
-        + [T.StructField(f"b_{i}", T.DoubleType()) for i in range(k)]
-    )
-    ship_by_value(__name__)
-    coefs = cross.groupBy("boundary_name").applyInPandas(lambda pdf: _solve_ridge(pdf, ridge), coef_schema)
-    model = means.join(coefs, "boundary_name")
-    linear = sum((F.col(f) - F.col(f"m_{i}")) * F.col(f"b_{i}") for i, f in enumerate(FEATURES))
-    scored = usable.join(model, "boundary_name").select(
-        "boundary_name", "is_test", "n_train",
-        (F.col("depth") - F.col("mean_depth")).alias("err_base"),
-        (F.col("depth") - F.col("mean_depth") - linear).alias("err_model"),
+    ).select("boundary_name", *FEATURES, "depth", F.col(record_no).alias("__rec"))
+    train = usable.where(F.col("__rec") % 5 != 0)
+    test = usable.where(F.col("__rec") % 5 == 0)
+    model = _cell_model(train, cell_m, band_m)
+
+    # Leave-one-out check on the training rows: both predictors are means, so removing
+    # a row's own depth from the sums gives its out-of-sample prediction exactly.
+    own = _predict(train, model, cell_m, band_m, prior)
+    m = F.lit(float(prior))
+    y = F.col("depth")
+    mu_loo = F.try_divide(F.col("mu") * F.col("n1") - y, F.col("n1") - 1)
+    level2_loo = (F.col("s2") - y + m * mu_loo) / (F.col("n2") - 1 + m)
+    level3_loo = (F.col("s3") - y + m * level2_loo) / (F.col("n3") - 1 + m)
+    choice = own.groupBy("boundary_name").agg(
+        (F.sqrt(F.avg((y - level3_loo) ** 2)) < F.lit(margin) * F.sqrt(F.avg((y - mu_loo) ** 2)))
+        .alias("use_model")
     )
+    scored = _predict(test, model, cell_m, band_m, prior).join(choice, "boundary_name", "left")
+    pred = F.when(F.coalesce(F.col("use_model"), F.lit(False)), F.col("pred")).otherwise(F.col("mu"))
     summary = scored.groupBy("boundary_name").agg(
-        F.first("n_train").alias("n_train"),
-        F.count_if(F.col("is_test")).alias("n_test"),
-        F.sqrt(F.avg(F.when(F.col("is_test"), F.col("err_base") ** 2))).alias("rmse_baseline"),
-        F.sqrt(F.avg(F.when(F.col("is_test"), F.col("err_model") ** 2))).alias("rmse_model"),
+        F.first("n1").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg((F.col("depth") - F.col("mu")) ** 2)).alias("rmse_baseline"),
+        F.sqrt(F.avg((F.col("depth") - pred) ** 2)).alias("rmse_model"),
     )
     return summary.where(
         (F.col("n_train") >= min_train) & (F.col("n_test") >= min_test)
