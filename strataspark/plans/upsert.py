@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strataspark.operators.cleaning import clean_points
 from strataspark.operators.uploads import current_uploads
@@ -36,9 +37,15 @@ def clean_latest(picks: DataFrame, uploads: DataFrame) -> DataFrame:
     return clean_points(tagged, keep=("upload_id", "file_stem", "record_no"))
 
 
-def read_upserted(spark: SparkSession, table_path: str, uploads: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, table_path: str, schema: StructType | None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path)
+
+
+def read_upserted(spark: SparkSession, table_path: str, uploads: DataFrame,
+                  schema: StructType | None = None) -> DataFrame:
     """The merged table as readers see it: rows of each file's current version only."""
-    stored = spark.read.parquet(table_path)
+    stored = _stored(spark, table_path, schema)
     visible = stored.join(current_uploads(uploads).select("upload_id"), "upload_id", "left_semi")
     return visible.select(*UPSERT_COLUMNS)
 
@@ -54,24 +61,26 @@ def merge_uploads(spark: SparkSession, picks: DataFrame, uploads: DataFrame, tab
     incoming = clean_latest(picks, uploads).withColumn(MERGE_COLUMN, F.lit(int(merge_id)))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if reset or not _exists(spark, table_path):
-        incoming.write.mode("overwrite").partitionBy("file_stem").parquet(table_path)
+        incoming.repartition("file_stem").write.mode("overwrite").partitionBy("file_stem").parquet(table_path)
         return
     touched = incoming.select("file_stem").distinct()
-    existing = spark.read.parquet(table_path).join(touched, "file_stem", "left_semi")
+    existing = _stored(spark, table_path, incoming.schema).join(touched, "file_stem", "left_semi")
     kept = existing.where(F.col(MERGE_COLUMN) != F.lit(int(merge_id))).join(
         current_uploads(uploads).select("upload_id"), "upload_id", "left_semi"
     )
     merged = kept.select(*incoming.columns).unionByName(incoming)
     # The merged partitions are read from the folder they replace; materialise first.
     merged = cut_lineage(merged)
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy("file_stem").parquet(table_path)
+    (merged.repartition("file_stem").write.mode("overwrite").options(**writer_opts)
+     .partitionBy("file_stem").parquet(table_path))
 
 
 def upsert_latest_files(spark: SparkSession, picks: DataFrame, uploads: DataFrame, table_path: str,
                         reset: bool = False, merge_id: int = 0) -> DataFrame:
     """Merge all ``picks`` at once and return the table as readers see it."""
     merge_uploads(spark, picks, uploads, table_path, merge_id, reset=reset)
-    return read_upserted(spark, table_path, uploads)
+    schema = clean_latest(picks, uploads).withColumn(MERGE_COLUMN, F.lit(0)).schema
+    return read_upserted(spark, table_path, uploads, schema)
 
 
 def _upsert_sql() -> str:
