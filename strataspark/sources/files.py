@@ -7,39 +7,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader options shared by every CSV scan: a header row, quoted fields that may span
-# lines, and empty fields read as null.
+# lines (quotes doubled inside them), empty fields read as null, and every file under
+# the folder tree read without turning sub-folder names into columns.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "mode": "PERMISSIVE",
+    "recursiveFileLookup": "true",
 }
 
+# A quoted empty field ("") is an empty text, not a missing value. The reader marks it
+# with this control character, and text columns turn the mark back into "".
+EMPTY_TEXT_MARK = "\u0001"
+
 
 def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every headered CSV file under ``path`` with one schema for all files.
 
     Without ``schema`` the column types are inferred across all files (one extra pass):
     whole-number columns become bigint, numeric ones double (NaN allowed), anything else
-    string. Header names are kept as written.
+    string. Header names are kept as written. Empty fields are null; a quoted empty
+    field is an empty text.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_TEXT_MARK)
     if schema is not None:
         # Bind by header name, not position, and fail on a header that does not match.
-        return reader.option("enforceSchema", "false").schema(schema).csv(path)
-    df = reader.option("inferSchema", "true").csv(path)
-    widened = [
-        F.col(f"`{f.name}`").cast("bigint").alias(f.name)
-        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
-        else F.col(f"`{f.name}`")
-        for f in df.schema.fields
-    ]
-    return df.select(*widened)
+        df = reader.option("enforceSchema", "false").schema(schema).csv(path)
+    else:
+        df = reader.option("inferSchema", "true").csv(path)
+
+    def restore(f: T.StructField):
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)):
+            return c.cast("bigint").alias(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return F.when(c == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(c).alias(f.name)
+        return c
+
+    return df.select(*[restore(f) for f in df.schema.fields])
 
 
 def write_survey_csv(df: DataFrame, path: str) -> None:
     """Write picks as headered CSV files readable by ``read_survey_csv``."""
-    df.write.mode("overwrite").options(header="true", escape='"', quoteAll="false").csv(path)
+    df.write.mode("overwrite").options(
+        header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
 
 
 def write_report(df: DataFrame, path: str) -> int:
