@@ -79,8 +79,8 @@ def add_lon_lat(
 
     Both outputs are null when either input is null or not finite, or either result is
     not finite; the row always stays. Intermediate terms are materialised as separate
-    projections so the plan stays small, and the final pair is emitted through a
-    generator so that later filters on it are not rewritten into the whole series.
+    projections so the plan stays small. The columns are plain projections, so a query
+    that never reads them does not compute them; filter on them after ``fence``.
     """
     e, n = F.col(easting).cast("double"), F.col(northing).cast("double")
     scale = SCALE_FACTOR * RECTIFYING_RADIUS_M
@@ -108,11 +108,19 @@ def add_lon_lat(
     lon_deg = F.col("__lon0") + F.degrees(F.atan2(F.sinh(F.col("__etap")), F.cos(F.col("__xip"))))
     lat_deg = F.degrees(lat_rad)
     good = F.coalesce(F.col("__ok") & is_finite(lon_deg) & is_finite(lat_deg), F.lit(False))
-    pair = F.struct(
-        F.when(good, lon_deg).alias("__lon_out"),
-        F.when(good, lat_deg).alias("__lat_out"),
-    )
     keep = [c for c in df.columns if c not in (longitude, latitude)]
-    out = staged.select(*keep, F.inline(F.array(pair)))
-    out = out.withColumnsRenamed({"__lon_out": longitude, "__lat_out": latitude})
+    out = staged.select(*keep, F.when(good, lon_deg).alias(longitude), F.when(good, lat_deg).alias(latitude))
     return out.drop(*[t for t in temp if t in out.columns])
+
+
+def fence(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Re-emit ``columns`` through a generator so later filters on them stay above it.
+
+    The optimizer otherwise rewrites a filter on a computed column into the whole
+    expression below it (for reprojected coordinates, the full series evaluated once
+    more inside the filter). Use it right before filtering on such columns; consumers
+    that never read the columns still prune the computation away.
+    """
+    rest = [c for c in df.columns if c not in columns]
+    pair = F.struct(*[F.col(c).alias(c) for c in columns])
+    return df.select(*rest, F.inline(F.array(pair))).select(*df.columns)

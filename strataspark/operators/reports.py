@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataspark.functions.numeric import bin_index, round_half_up, to_decimal
+from strataspark.functions.projection import fence
 from strataspark.schema import REGION_SIZE_M, REPORTED_CONFIDENCE
 
 CELL_KEYS = ("grid_x", "grid_y")
@@ -120,9 +121,10 @@ ANOMALY_COLUMNS = (
 
 def _anomalies(points: DataFrame, threshold: float, group_keys: Sequence[str]) -> DataFrame:
     stats = cell_stats(points, group_keys)
-    candidates = points.where(
-        _not_null("grid_x", "grid_y", "depth", "vertex", "survey_line", "longitude", "latitude")
-    ).select(*group_keys, "vertex", "survey_line", "longitude", "latitude", "depth", "grid_x", "grid_y")
+    candidates = fence(
+        points.select(*group_keys, "vertex", "survey_line", "longitude", "latitude", "depth", "grid_x", "grid_y"),
+        ["longitude", "latitude"],
+    ).where(_not_null("grid_x", "grid_y", "depth", "vertex", "survey_line", "longitude", "latitude"))
     joined = null_safe_join(candidates, stats, group_keys, CELL_KEYS)
     scored = joined.select(
         *group_keys,

@@ -54,3 +54,4 @@ def truncate(spark: SparkSession, qualified: str = DEFAULT_TABLE) -> tuple[int,
     spark.sql(f"TRUNCATE TABLE {qualified}")
     table = spark.table(qualified)
     return table.count(), len(table.columns)
+
