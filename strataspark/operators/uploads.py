@@ -216,25 +216,26 @@ def reupload_pick_changes(picks: DataFrame, uploads: DataFrame) -> DataFrame:
     """Picks kept, added and removed by every re-upload against the version before it.
 
     A version's contents are its distinct picks over every column but the provenance
-    ones. Each content row is tagged once as the current side of its own version and
-    once as the previous side of the next version; grouping on (version, content)
-    then tells kept from added and removed with no pairing of rows.
+    ones. Each pick is tagged as the current side of its own version and as the
+    previous side of the next version of its file (a broadcast-sized tag list per
+    upload), then one grouping on (version, content) with map-side combine both
+    removes exact repeats and tells kept from added and removed; no rows are paired.
     """
     versions = file_versions(uploads).select("upload_id", "file_stem", "previous_upload_id")
-    listed = versions.select("upload_id")
-    content_cols = [c for c in PICK_CONTENT_COLUMNS if c in picks.columns]
-    contents = picks.join(listed, "upload_id", "left_semi").select("upload_id", *content_cols).distinct()
     later = versions.where(F.col("previous_upload_id").isNotNull())
-    as_current = contents.join(later.select("upload_id"), "upload_id", "inner").select(
-        F.col("upload_id").alias("version_id"), *content_cols, F.lit(1).alias("cur"), F.lit(0).alias("prev")
+    tag = F.struct(F.col("version_id"), F.col("cur"), F.col("prev"))
+    tags = (
+        later.select("upload_id", F.col("upload_id").alias("version_id"), F.lit(1).alias("cur"), F.lit(0).alias("prev"))
+        .unionByName(later.select(F.col("previous_upload_id").alias("upload_id"), F.col("upload_id").alias("version_id"),
+                                  F.lit(0).alias("cur"), F.lit(1).alias("prev")))
+        .groupBy("upload_id")
+        .agg(F.collect_list(tag).alias("tags"))
     )
-    as_previous = contents.join(
-        later.select(F.col("previous_upload_id").alias("upload_id"), F.col("upload_id").alias("version_id")),
-        "upload_id",
-        "inner",
-    ).select("version_id", *content_cols, F.lit(0).alias("cur"), F.lit(1).alias("prev"))
+    content_cols = [c for c in PICK_CONTENT_COLUMNS if c in picks.columns]
     tagged = (
-        as_current.unionByName(as_previous)
+        picks.select("upload_id", *content_cols)
+        .join(tags, "upload_id", "inner")
+        .select(*content_cols, F.inline("tags"))
         .groupBy("version_id", *content_cols)
         .agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"))
     )
