@@ -12,11 +12,13 @@ from pyspark.sql import types as T
 
 from strataspark.schema import CONFIDENCE_WEIGHTS
 
-# A plain decimal number: optional sign, digits with an optional point (digits on at
-# least one side), optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special values, compared after lower-casing: NaN (unsigned) and signed infinities.
-SPECIAL_NUMBER_PATTERN = r"^(nan|[+-]?inf|[+-]?infinity)$"
+# Readable measurement text (after trimming spaces): a plain decimal number (optional
+# sign, digits with an optional point and digits on at least one side, optional
+# exponent), or in any letter case NaN (unsigned) or a signed infinity. One pattern,
+# so each value is matched once.
+READABLE_NUMBER_PATTERN = (
+    r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))$"
+)
 
 _INF = float("inf")
 
@@ -40,8 +42,7 @@ def read_number(c: Column | str, data_type: T.DataType | None = None) -> Column:
     if data_type is not None and isinstance(data_type, T.NumericType):
         return col.cast("double")
     text = _trim_spaces(col.cast("string"))
-    readable = text.rlike(DECIMAL_NUMBER_PATTERN) | F.lower(text).rlike(SPECIAL_NUMBER_PATTERN)
-    return F.when(readable, text.try_cast("double"))
+    return F.when(text.rlike(READABLE_NUMBER_PATTERN), text.try_cast("double"))
 
 
 def is_nan_value(c: Column | str, data_type: T.DataType | None = None) -> Column:
