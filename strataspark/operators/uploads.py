@@ -282,7 +282,9 @@ WHERE upload_id NOT IN (SELECT upload_id FROM depth_picks)"""
 
 DUPLICATE_RAW_ROWS_SQL = """
 SELECT upload_id, record_no, CAST(count(*) AS BIGINT) AS copies FROM depth_picks
-GROUP BY ALL HAVING count(*) >= 2"""
+GROUP BY upload_id, record_no, survey_name, survey_line, vertex, segment_id, easting, northing,
+  latitude, longitude, elevation, aem_dem, depth, depth_confidence, boundary_name, age_type, remark
+HAVING count(*) >= 2"""
 
 UNMATCHED_SURVEY_NAMES_SQL = r"""
 WITH names AS (
