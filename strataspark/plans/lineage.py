@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this names shared storage. Only when the session has none (a local
-    test run) is a fresh folder made and set, so checkpoints always survive the loss
-    of an executor.
+    On a cluster this names shared storage, so checkpoints survive the loss of an
+    executor; a cluster session without it is refused rather than given a folder local
+    to one machine. Only a local-mode session without the setting gets a fresh folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         configured = tempfile.mkdtemp(prefix="strataspark-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
