@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataspark.functions.numeric import is_finite
 
 # GRS80 ellipsoid and the MGA-style grid constants.
 SEMI_MAJOR_AXIS_M = 6378137.0
@@ -67,6 +66,15 @@ def inverse_tm_python(easting: float, northing: float, zone: int = DEFAULT_ZONE)
     return lon, math.degrees(lat)
 
 
+def _double(v: float) -> str:
+    """SQL text of a double literal that reads back as exactly ``v``."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def _finite_sql(x: str) -> str:
+    return f"(abs({x}) < {_double(math.inf)})"
+
+
 def add_lon_lat(
     df: DataFrame,
     easting: str = "easting",
@@ -81,36 +89,44 @@ def add_lon_lat(
     not finite; the row always stays. Intermediate terms are materialised as separate
     projections so the plan stays small. The columns are plain projections, so a query
     that never reads them does not compute them; filter on them after ``fence``.
+
+    The series is stated as SQL expression text, so building the plan costs a handful
+    of calls into the JVM rather than one per arithmetic step.
     """
-    e, n = F.col(easting).cast("double"), F.col(northing).cast("double")
-    scale = SCALE_FACTOR * RECTIFYING_RADIUS_M
-    meridian = central_meridian(F.lit(zone) if not isinstance(zone, Column) else zone).cast("double")
-    temp = ["__xi", "__eta", "__xip", "__etap", "__ok", "__lon0", "__chi"]
+    e, n = f"CAST(`{easting}` AS DOUBLE)", f"CAST(`{northing}` AS DOUBLE)"
+    scale = _double(SCALE_FACTOR * RECTIFYING_RADIUS_M)
+    temp = ["__zone", "__xi", "__eta", "__xip", "__etap", "__ok", "__lon0", "__chi"]
+    if isinstance(zone, Column):
+        df = df.withColumn("__zone", zone)
+        meridian = "CAST(`__zone` * 6 - 183 AS DOUBLE)"
+    else:
+        meridian = f"CAST({central_meridian(int(zone))} AS DOUBLE)"
     staged = df.withColumns(
         {
-            "__ok": is_finite(e) & is_finite(n),
-            "__xi": (n - F.lit(FALSE_NORTHING_M)) / F.lit(scale),
-            "__eta": (e - F.lit(FALSE_EASTING_M)) / F.lit(scale),
-            "__lon0": meridian,
+            "__ok": F.expr(f"{_finite_sql(e)} AND {_finite_sql(n)}"),
+            "__xi": F.expr(f"({n} - {_double(FALSE_NORTHING_M)}) / {scale}"),
+            "__eta": F.expr(f"({e} - {_double(FALSE_EASTING_M)}) / {scale}"),
+            "__lon0": F.expr(meridian),
         }
     )
-    xi, eta = F.col("__xi"), F.col("__eta")
-    xi_p, eta_p = xi, eta
+    xi_p, eta_p = "`__xi`", "`__eta`"
     for j, b in enumerate(BETA, start=1):
-        xi_p = xi_p - F.lit(b) * F.sin(xi * (2 * j)) * F.cosh(eta * (2 * j))
-        eta_p = eta_p - F.lit(b) * F.cos(xi * (2 * j)) * F.sinh(eta * (2 * j))
-    staged = staged.withColumns({"__xip": xi_p, "__etap": eta_p})
-    staged = staged.withColumn("__chi", F.asin(F.sin(F.col("__xip")) / F.cosh(F.col("__etap"))))
-    chi = F.col("__chi")
-    lat_rad = chi
+        xi_p += f" - {_double(b)} * sin(`__xi` * {2 * j}) * cosh(`__eta` * {2 * j})"
+        eta_p += f" - {_double(b)} * cos(`__xi` * {2 * j}) * sinh(`__eta` * {2 * j})"
+    staged = staged.withColumns({"__xip": F.expr(xi_p), "__etap": F.expr(eta_p)})
+    staged = staged.withColumn("__chi", F.expr("asin(sin(`__xip`) / cosh(`__etap`))"))
+    lat_rad = "`__chi`"
     for j, d in enumerate(DELTA, start=1):
-        lat_rad = lat_rad + F.lit(d) * F.sin(chi * (2 * j))
-    lon_deg = F.col("__lon0") + F.degrees(F.atan2(F.sinh(F.col("__etap")), F.cos(F.col("__xip"))))
-    lat_deg = F.degrees(lat_rad)
-    good = F.coalesce(F.col("__ok") & is_finite(lon_deg) & is_finite(lat_deg), F.lit(False))
-    keep = [c for c in df.columns if c not in (longitude, latitude)]
-    out = staged.select(*keep, F.when(good, lon_deg).alias(longitude), F.when(good, lat_deg).alias(latitude))
-    return out.drop(*[t for t in temp if t in out.columns])
+        lat_rad += f" + {_double(d)} * sin(`__chi` * {2 * j})"
+    lon_deg = "(`__lon0` + degrees(atan2(sinh(`__etap`), cos(`__xip`))))"
+    lat_deg = f"degrees({lat_rad})"
+    good = f"coalesce(`__ok` AND {_finite_sql(lon_deg)} AND {_finite_sql(lat_deg)}, false)"
+    keep = [c for c in staged.columns if c not in (longitude, latitude) and c not in temp]
+    return staged.select(
+        *[F.col(f"`{c}`") for c in keep],
+        F.expr(f"CASE WHEN {good} THEN {lon_deg} END").alias(longitude),
+        F.expr(f"CASE WHEN {good} THEN {lat_deg} END").alias(latitude),
+    )
 
 
 def fence(df: DataFrame, columns: list[str]) -> DataFrame:
