@@ -177,7 +177,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 10_000) -
     total, weights = terms.count(), np.ones(len(vocabulary))
     for row in seen:
         weights[row.term] = np.log(1 + total / row["count"])
-    rows = learned.dropDuplicates(["doc_id"]).select("doc_id", "toxic", count_column(vocabulary)("text").alias("terms")).collect()
+    rows = terms.join(learned.select("doc_id", "toxic"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "toxic", "terms").collect()
     index = spark.sparkContext.broadcast(BlockMaxIndex([tuple(r) for r in rows], weights))
 
     @F.arrow_udf("struct<score double, evidence array<long>>")
