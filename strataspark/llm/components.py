@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strataspark.llm.stored import store
@@ -17,24 +17,22 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     changes, which takes a logarithmic number of them, also for long chains. Links are
     never collected, and no task needs all links of a node.
     """
-    tree = store(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where(f"{a} <> {b}").distinct())
-    seen = _state(tree)
-    while True:
+    tree, seen = _stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where(f"{a} <> {b}").distinct())
+    while seen[0]:
         both = tree.union(tree.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("low"))
-        hung = larger.join(least, "node")
-        smaller = hung.select(F.col("root").alias("node"), F.col("low").alias("root")).where("node <> root").union(least.select("node", "low"))
-        tree = store(smaller.distinct())
-        if (now := _state(tree)) == seen:
+        smaller = larger.join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).where("node <> root")
+        before, (tree, seen) = seen, _stored(smaller.union(least.select("node", "low")).distinct())
+        if seen == before:
             break
-        seen = now
     roots = tree.select(F.col("root").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return tree.select("node", F.col("root").alias("component")).union(roots)
 
 
-def _state(tree: DataFrame) -> tuple:
-    """Number of links and a sum over them: equal for equal sets of links."""
-    mixed = F.xxhash64("node", "root").cast("decimal(38,0)")
-    return tuple(tree.agg(F.count("*"), F.sum(mixed)).first())
+def _stored(tree: DataFrame) -> tuple[DataFrame, tuple]:
+    """The stored links, with their number and a sum over them: equal for equal sets of links."""
+    state, mixed = Observation(), F.xxhash64("node", "root").cast("decimal(38,0)")
+    stored = store(tree.observe(state, F.count(F.lit(1)).alias("n"), F.sum(mixed).alias("mixed")))
+    return stored, (state.get["n"], state.get["mixed"])
