@@ -17,7 +17,7 @@ from strataspark.schema import CONFIDENCE_WEIGHTS
 # exponent), or in any letter case NaN (unsigned) or a signed infinity. One pattern,
 # so each value is matched once.
 READABLE_NUMBER_PATTERN = (
-    r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))$"
+    r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))\z"
 )
 
 _INF = float("inf")
@@ -87,6 +87,16 @@ def to_decimal(c: Column | str, scale: int, precision: int = 10) -> Column:
     return _as_column(c).try_cast(T.DecimalType(precision, scale))
 
 
+def exact_mean(c: Column | str) -> Column:
+    """Mean from an exact decimal sum, so that no order of summation changes it.
+
+    Where a value has no such decimal form (very large or infinite), the plain mean counts.
+    """
+    value = _as_column(c)
+    exact = value.try_cast(T.DecimalType(28, 10))
+    return F.when(F.count(exact) == F.count(value), F.avg(exact).cast("double")).otherwise(F.avg(value))
+
+
 def round_half_up(c: Column | str, scale: int) -> Column:
     """Round a double half up to ``scale`` places, staying double."""
     return F.round(_as_column(c), scale)

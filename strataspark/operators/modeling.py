@@ -109,11 +109,11 @@ def depth_model_by_boundary(points: DataFrame, record_no: str = "record_no", cel
     ).select("boundary_name", "n_train", "n_test", "rmse_baseline", "rmse_model")
 
 
-def depth_domain_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def depth_domain_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 100_000) -> DataFrame:
     """K-means depth domains over standardised easting, northing and depth.
 
     Spark ML's distributed k-means (k-means|| initialisation) runs in the JVM over all
-    points with finite coordinates and depth. Returns every such point with its domain
+    points with finite coordinates and depth, until the centres settle. Returns every such point with its domain
     and the domain's size and mean depth.
     """
     usable = points.where(_finite("easting", "northing", "depth"))
@@ -127,7 +127,7 @@ def depth_domain_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter
     stats = assigned.groupBy("domain").agg(
         F.count(F.lit(1)).alias("domain_points"), F.avg("depth").alias("domain_mean_depth")
     )
-    return assigned.join(stats, "domain").select(
+    return assigned.join(F.broadcast(stats), "domain").select(
         "survey_name", "survey_line", "vertex", "boundary_name", "age_type", "easting", "northing",
         "longitude", "latitude", "depth", "domain", "domain_points", "domain_mean_depth",
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strataspark.functions.numeric import bin_index, round_half_up, to_decimal
+from strataspark.functions.numeric import bin_index, exact_mean, round_half_up, to_decimal
 from strataspark.functions.projection import fence
 from strataspark.schema import REGION_SIZE_M, REPORTED_CONFIDENCE
 
@@ -32,7 +32,7 @@ def _not_null(*names: str) -> Column:
 def survey_vertex_stats(points: DataFrame) -> DataFrame:
     """Mean depth (decimal(10,3)) and maximum elevation per (survey_name, vertex)."""
     return points.groupBy("survey_name", "vertex").agg(
-        to_decimal(F.avg("depth"), 3).alias("avg_depth"),
+        to_decimal(exact_mean("depth"), 3).alias("avg_depth"),
         F.max("elevation").alias("max_elevation"),
     )
 
@@ -75,7 +75,7 @@ def cell_stats(points: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     usable = points.where(_not_null("grid_x", "grid_y", "depth"))
     return usable.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("cell_points"),
-        to_decimal(F.avg("depth"), 3).alias("cell_avg_depth"),
+        to_decimal(exact_mean("depth"), 3).alias("cell_avg_depth"),
         to_decimal(F.stddev_samp("depth"), 3).alias("cell_std_depth"),
     )
 
@@ -236,6 +236,12 @@ def _rnd(expr: str, scale: int) -> str:
     return f"CAST(TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, {scale})) AS DOUBLE)"
 
 
+# Exact sum over the count; its last digits are noise of the division.
+_EXACT_DEPTH = "TRY_CAST(CAST(depth AS VARCHAR) AS DECIMAL(28, 10))"
+_MEAN_DEPTH = f"""CASE WHEN count({_EXACT_DEPTH}) = count(depth)
+    THEN round(CAST(sum({_EXACT_DEPTH}) AS DOUBLE) / count(depth), 9) ELSE avg(depth) END"""
+
+
 def _with_points(body: str) -> str:
     from strataspark.operators.cleaning import CLEAN_POINTS_SQL
 
@@ -244,7 +250,7 @@ def _with_points(body: str) -> str:
 
 SURVEY_SUMMARY_SQL = _with_points(f"""
 vertex_stats AS (
-  SELECT survey_name, vertex, {_dec('avg(depth)', 3)} AS avg_depth, max(elevation) AS max_elevation
+  SELECT survey_name, vertex, {_dec(_MEAN_DEPTH, 3)} AS avg_depth, max(elevation) AS max_elevation
   FROM clean_points GROUP BY survey_name, vertex
 )
 SELECT survey_name, vertex, avg_depth, max_elevation,
@@ -257,7 +263,7 @@ ORDER BY survey_name NULLS LAST, depth_rank
 CELL_STATS_SQL = _with_points(f"""
 cells AS (
   SELECT grid_x, grid_y, CAST(count(*) AS BIGINT) AS cell_points,
-         {_dec('avg(depth)', 3)} AS cell_avg_depth, {_dec('stddev_samp(depth)', 3)} AS cell_std_depth
+         {_dec(_MEAN_DEPTH, 3)} AS cell_avg_depth, {_dec('stddev_samp(depth)', 3)} AS cell_std_depth
   FROM clean_points WHERE grid_x IS NOT NULL AND grid_y IS NOT NULL AND depth IS NOT NULL
   GROUP BY grid_x, grid_y
 )
@@ -267,7 +273,7 @@ SELECT * FROM cells
 POINTS_WITH_CELL_STATS_SQL = _with_points(f"""
 cells AS (
   SELECT grid_x, grid_y, CAST(count(*) AS BIGINT) AS cell_points,
-         {_dec('avg(depth)', 3)} AS cell_avg_depth, {_dec('stddev_samp(depth)', 3)} AS cell_std_depth
+         {_dec(_MEAN_DEPTH, 3)} AS cell_avg_depth, {_dec('stddev_samp(depth)', 3)} AS cell_std_depth
   FROM clean_points WHERE grid_x IS NOT NULL AND grid_y IS NOT NULL AND depth IS NOT NULL
   GROUP BY grid_x, grid_y
 )
@@ -285,7 +291,7 @@ def _anomaly_sql(group_keys: tuple[str, ...]) -> str:
     return _with_points(f"""
 cells AS (
   SELECT {keys}grid_x, grid_y, CAST(count(*) AS BIGINT) AS cell_points,
-         {_dec('avg(depth)', 3)} AS cell_avg_depth, {_dec('stddev_samp(depth)', 3)} AS cell_std_depth
+         {_dec(_MEAN_DEPTH, 3)} AS cell_avg_depth, {_dec('stddev_samp(depth)', 3)} AS cell_std_depth
   FROM clean_points WHERE grid_x IS NOT NULL AND grid_y IS NOT NULL AND depth IS NOT NULL
   GROUP BY {keys}grid_x, grid_y
 ), scored AS (

@@ -36,7 +36,8 @@ def refresh_after_uploads(spark: SparkSession, picks: DataFrame, uploads: DataFr
         fresh = picks.join(new_uploads, "upload_id", "left_semi")
         if fresh.limit(1).count() > 0:
             clean_points(fresh).write.mode("append").format("parquet").saveAsTable(table)
-            new_uploads.write.mode("append").format("parquet").saveAsTable(ledger)
+            # Uploads whose picks have not landed yet stay open for a later run.
+            fresh.select("upload_id").distinct().write.mode("append").format("parquet").saveAsTable(ledger)
             results = publish.publish_reports(spark.table(table), report_dir, show=0)
         else:
             results = [(name, spark.read.parquet(f"{report_dir}/{name}").count())

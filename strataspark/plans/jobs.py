@@ -2,7 +2,7 @@
 
 Every job reads the raw tables (``depth_picks``, ``uploads``, ``surveys``,
 ``report_specs``) stored as ``<folder>/<name>.parquet`` and returns a DataFrame.
-Jobs that publish outputs write under ``output_root(spark, folder)``.
+Jobs that publish outputs write under ``run_root(spark, folder)``.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from strataspark.schema import DEFAULT_TABLE, MEASUREMENT_COLUMNS
 from strataspark.sources.files import read_report, write_report
 from strataspark.sources.sql_reports import sql_file_reports
 from strataspark.sources.tables import read_table, store_and_read_back, truncate
-from strataspark.sources.workspace import output_root
+from strataspark.sources.workspace import run_root
 
 
 def _picks(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +280,7 @@ def reupload_pick_changes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_upsert_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every upload into a processed table keyed by file, keeping latest versions."""
-    table_path = f"{output_root(spark, folder)}/upserted_points"
+    table_path = f"{run_root(spark, folder)}/upserted_points"
     return upsert_latest_files(spark, _picks(spark, folder), _uploads(spark, folder), table_path, reset=True)
 
 
@@ -332,26 +332,26 @@ def truncate_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(spark: SparkSession, folder: str) -> str:
     """Publish the four reports for ``folder`` and return their folder."""
-    out = f"{output_root(spark, folder)}/reports"
+    out = f"{run_root(spark, folder)}/reports"
     publish.publish_reports(_points(spark, folder), out, show=0)
     return out
 
 
 def publish_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = f"{output_root(spark, folder)}/reports"
+    out = f"{run_root(spark, folder)}/reports"
     results = publish.publish_reports(_points(spark, folder), out)
     return publish.results_frame(spark, results, "report_name")
 
 
 def publish_chart_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
     report_dir = _published(spark, folder)
-    results = publish.publish_chart_datasets(spark, report_dir, f"{output_root(spark, folder)}/charts")
+    results = publish.publish_chart_datasets(spark, report_dir, f"{run_root(spark, folder)}/charts")
     return publish.results_frame(spark, results, "dataset_name")
 
 
 def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Publish one report for ``folder`` and read it back with normalised column names."""
-    path = f"{output_root(spark, folder)}/reports/{name}"
+    path = f"{run_root(spark, folder)}/reports/{name}"
     write_report(publish.REPORTS[name](_points(spark, folder)), path)
     return charts.normalise_report_columns(read_report(spark, path))
 
@@ -382,4 +382,4 @@ def regional_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_file_report_job(spark: SparkSession, folder: str) -> DataFrame:
     specs = read_table(spark, folder, "report_specs")
-    return sql_file_reports(spark, specs, _points(spark, folder), output_root(spark, folder))
+    return sql_file_reports(spark, specs, _points(spark, folder), run_root(spark, folder))

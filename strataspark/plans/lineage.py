@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strataspark.sources.workspace import output_root
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this names shared storage, so checkpoints survive the loss of an
-    executor; a cluster session without it is refused rather than given a folder local
-    to one machine. Only a local-mode session without the setting gets a fresh folder.
+    It names storage shared by the cluster, so checkpoints survive the loss of an executor.
+    Where it is unset, a folder under the output root is used, which is shared as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,9 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="strataspark-checkpoint-")
+        configured = f"{output_root(spark)}/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

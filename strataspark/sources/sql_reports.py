@@ -16,10 +16,10 @@ _TRAILING = re.compile(r"[\s;]+$")
 
 
 def prepare_sql(text: str | None) -> str | None:
-    """The runnable statement of a report text, or None when there is nothing to run."""
+    """The statement of a report text, or None when the text is blank."""
     if text is None or not text.strip():
         return None
-    return _TRAILING.sub("", text) or None
+    return _TRAILING.sub("", text)
 
 
 def run_sql_report(spark: SparkSession, text: str | None, output_path: str) -> tuple[str, int | None]:
@@ -33,6 +33,8 @@ def run_sql_report(spark: SparkSession, text: str | None, output_path: str) -> t
     if statement is None:
         return "skipped", None
     try:
+        # Only a query can stand in brackets: this refuses commands before any is run.
+        spark.sql(f"SELECT * FROM (\n{statement}\n)")
         result = spark.sql(statement)
         return "written", write_report(result, output_path)
     except Exception as exc:
@@ -40,6 +42,12 @@ def run_sql_report(spark: SparkSession, text: str | None, output_path: str) -> t
         return "failed", None
 
 
+def run_sql_report_file(spark: SparkSession, path: str, output_path: str) -> tuple[str, int | None]:
+    """``run_sql_report`` for a report kept as a SQL text file."""
+    found = spark.read.text(path, wholetext=True).first()
+    return run_sql_report(spark, found and found[0], output_path)
+
+
 def sql_file_reports(spark: SparkSession, specs: DataFrame, points: DataFrame, output_root: str) -> DataFrame:
     """Run every stored report text over ``points`` (visible as ``survey_points``).
 

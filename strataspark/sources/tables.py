@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strataspark.schema import DEFAULT_TABLE
@@ -30,13 +32,20 @@ def ensure_database(spark: SparkSession, qualified: str) -> None:
 
 
 def replace_table(df: DataFrame, qualified: str = DEFAULT_TABLE) -> None:
-    """Replace a managed Parquet table as a whole, creating its database if missing.
+    """Replace a Parquet table as a whole, creating its database if missing.
 
-    The write goes through one qualified name, and the old contents are replaced
-    atomically from the reader's point of view (no rows accumulate across runs).
+    Each version is written to a new folder beside the database's tables, and the name is
+    pointed at it only after the write has succeeded, so a failed write leaves the old
+    table as it was. Files of earlier versions stay until they are cleaned up by hand.
     """
-    ensure_database(df.sparkSession, qualified)
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    spark = df.sparkSession
+    ensure_database(spark, qualified)
+    database, name = split_name(qualified)
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    location = f"{home.rstrip('/')}/{name}_versions/{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(qualified, location, "parquet")
 
 
 def store_and_read_back(df: DataFrame, qualified: str = DEFAULT_TABLE) -> DataFrame:
@@ -51,7 +60,7 @@ def truncate(spark: SparkSession, qualified: str = DEFAULT_TABLE) -> tuple[int,
     """
     if not spark.catalog.tableExists(qualified):
         raise ValueError(f"table {qualified} does not exist")
-    spark.sql(f"TRUNCATE TABLE {qualified}")
+    replace_table(spark.table(qualified).limit(0), qualified)
     table = spark.table(qualified)
     return table.count(), len(table.columns)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,8 @@ def output_root(spark: SparkSession, source: str | None = None) -> str:
         tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
         root = f"{root.rstrip('/')}/{source.rstrip('/').split('/')[-1]}-{tag}"
     return root
+
+
+def run_root(spark: SparkSession, source: str) -> str:
+    """A new folder under ``output_root``, so that runs side by side do not meet."""
+    return f"{output_root(spark, source)}/{uuid.uuid4().hex}"
