@@ -26,7 +26,7 @@ _LAST = (1 << 63) - 1
 def _anchor(i: int) -> int:
     """Fixed points spread over the hash range. The shingle hash nearest to one (by exclusive
     or) is as likely shared by two lines as their Jaccard similarity."""
-    return (i + 1) * 0x5851F42D4C957F2D % (1 << 63)
+    return (i + 1) * 0x5851F42D % (1 << 31)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -38,18 +38,33 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("place", "row_id", "pos", "line", F.xxhash64("line").alias("line_id"))
 
 
-_WIDE = "encode({0}, 'UTF-16BE')"  # two bytes a character, so that a shingle is found by its place
-_COUNT = f"greatest(length({{0}}) - {SHINGLE_CHARS - 1}, 1)"
-_SHINGLE = f"xxhash64(substring({{0}}, 2 * i - 1, {2 * SHINGLE_CHARS}))"
+#: Signatures are drawn from the shingles at the start of a line and at any character but a
+#: small letter: a sample that depends on the text alone, so similar lines have similar ones.
+_SAMPLED = rf"(?s)(?=((?:^.|[^a-z]).{{0,{SHINGLE_CHARS - 1}}}))"
+#: Where a line stands, as one number: of equal lines, one is read again for its text.
+_SPOT = F.xxhash64("row_id", "pos")
 
 
-def _signed(distinct: DataFrame) -> DataFrame:
-    """``distinct`` lines with their band hashes. Rows of a line stay in the task that has it."""
-    wide = distinct.select("line_id", F.expr(_WIDE.format("line")).alias("wide"), F.explode(F.expr(f"sequence(1, {_COUNT.format('line')})")).alias("i"))
-    hashed = wide.select("line_id", F.expr(_SHINGLE.format("wide")).alias("h"))
-    least = hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(_anchor(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)])
+def _signed(lines: DataFrame) -> DataFrame:
+    """The distinct lines: ``place`` of the first, one ``spot``, their number ``n`` and band hashes.
+
+    Texts are not shuffled, only the least hashes that each task has found.
+    """
+    shingles = lines.select("line_id", "place", _SPOT.alias("spot"), F.posexplode(F.regexp_extract_all("line", F.lit(_SAMPLED), F.lit(1))).alias("i", "shingle"))
+    hashed = shingles.select("line_id", "place", "spot", "i", F.hash("shingle").alias("h"))
+    least = [F.min(F.col("h").bitwiseXOR(F.lit(_anchor(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    found = hashed.groupBy("line_id").agg(F.min("place").alias("place"), F.min("spot").alias("spot"), F.count_if(F.col("i") == 0).alias("n"), *least)
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    return distinct.join(least.select("line_id", bands.alias("bands")), "line_id")
+    return found.select("line_id", "place", "spot", "n", bands.alias("bands"))
+
+
+def _shingles(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All shingle hashes of the ``wanted`` distinct lines (``line_id``, ``spot``)."""
+    texts = lines.select("line_id", _SPOT.alias("spot"), "line").join(wanted, ["line_id", "spot"], "left_semi").dropDuplicates(["line_id"])
+    # Two bytes a character, so that a shingle is found by its place.
+    hashes = f"""transform(array(encode(line, 'UTF-16BE')), wide -> transform(
+        sequence(1, greatest(length(line) - {SHINGLE_CHARS - 1}, 1)), i -> xxhash64(substring(wide, 2 * i - 1, {2 * SHINGLE_CHARS}))))[0]"""
+    return texts.select("line_id", F.array_distinct(F.expr(hashes)).alias("shingles"))
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -60,44 +75,47 @@ def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
 
-def _links(signed: DataFrame) -> DataFrame:
+def _crowded(members: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold two lines or more."""
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    return store(members.join(store(shared), "bucket"))
+
+
+def _links(signed: DataFrame, lines: DataFrame) -> DataFrame:
     """Links between similar distinct lines that meet in a band.
 
     All lines in a bucket are first compared with one of them. Those not like it stay, and are
-    compared with four of their number, then sixteen, and so on until a bucket has been
-    compared in full. So large groups of copies cost a comparison each, not one per pair.
+    compared with up to four of their number, then sixteen, and so on until a bucket has been
+    compared in full. So large groups of copies cost a comparison each, not one per pair. Each
+    bucket has its own order, so lines that miss each other in one can meet in another.
     """
-    banded = signed.select("line_id", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = store(banded.join(shared, "bucket"))
-    text = signed.join(members.select("line_id").distinct(), "line_id", "left_semi").select("line_id", "line")
-    hashes = f"transform(array({_WIDE.format('line')}), wide -> transform(sequence(1, {_COUNT.format('line')}), i -> {_SHINGLE.format('wide')}))[0]"
-    shingles = store(text.select("line_id", F.array_distinct(F.expr(hashes)).alias("shingles")))
-    found, heads = None, 1
+    members = _crowded(signed.select("line_id", F.explode("bands").alias("bucket")))
+    shingles = store(_shingles(lines, signed.join(members.select("line_id").distinct(), "line_id", "left_semi").select("line_id", "spot")))
+    found, heads = signed.sparkSession.createDataFrame([], "a long, b long"), 1
+    low, high = F.least("head", "line_id").alias("a"), F.greatest("head", "line_id").alias("b")
     while not members.isEmpty():
-        bucket = W.partitionBy("bucket")
-        ranked = store(members.select("bucket", "line_id", F.row_number().over(bucket.orderBy("line_id")).alias("rank")))
-        first = ranked.where(F.col("rank") <= heads).select("bucket", F.col("line_id").alias("a"), F.col("rank").alias("head"))
-        met = ranked.join(first, "bucket").where("head < rank").select("bucket", "a", F.col("line_id").alias("b"), "rank")
+        # The order of a bucket is that of its lines' hashes after an exclusive or with its own.
+        order, slot = F.col("line_id").bitwiseXOR(F.col("bucket")), F.pmod(F.xxhash64("line_id", "bucket"), F.lit(heads)).alias("slot")
+        first = members.groupBy("bucket", slot).agg(F.min(order).alias("order"))
+        first = store(first.select("bucket", F.col("order").bitwiseXOR(F.col("bucket")).alias("head")))
+        met = members.join(first, "bucket").where("head <> line_id").select("bucket", "line_id", low, high)
         similar = store(_similar(met.select("a", "b").distinct(), shingles))
-        found = similar if found is None else found.union(similar)
-        linked = met.join(similar, ["a", "b"]).select("bucket", F.col("b").alias("line_id"))
-        members = ranked.where(F.col("rank") > heads).join(linked, ["bucket", "line_id"], "left_anti").select("bucket", "line_id")
-        alone = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        members = store(members.join(alone, "bucket"))
+        found = found.union(similar)
+        done = met.join(similar, ["a", "b"]).select("bucket", "line_id").union(first)
+        members = _crowded(members.join(done, ["bucket", "line_id"], "left_anti"))
         heads *= 4
-    return signed.sparkSession.createDataFrame([], "a long, b long") if found is None else found
+    return found
 
 
 def _removed(docs: DataFrame) -> DataFrame:
     """The positions of the lines to remove, for each document that has any."""
-    distinct = _lines(docs).groupBy("line_id").agg(F.first("line").alias("line"), F.min("place").alias("place"), F.count("*").alias("n"))
-    signed = store(_signed(distinct), compression="zstd")
-    groups = store(connected_components(_links(signed)).withColumnRenamed("node", "line_id"))
+    lines = _lines(docs)
+    signed = store(_signed(lines))
+    groups = store(connected_components(_links(signed, lines)).withColumnRenamed("node", "line_id"))
     grouped = signed.select("line_id", "place", "n").join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
-    keeper = grouped.groupBy("component").agg(F.min("place").alias("keeper"), F.sum("n").alias("n")).where("n > 1")
-    repeated = store(grouped.join(keeper.drop("n"), "component").select("line_id", "component", "keeper"))
-    found = _lines(docs).drop("line").join(repeated, "line_id")
+    keeper = store(grouped.groupBy("component").agg(F.min("place").alias("keeper"), F.sum("n").alias("n")).where("n > 1").drop("n"))
+    repeated = store(grouped.join(keeper, "component").select("line_id", "component", "keeper"))
+    found = lines.drop("line").join(repeated, "line_id")
     # Windows hold the lines that one document has of one component.
     first = F.min("pos").over(W.partitionBy("row_id", "component"))
     gone = found.select("row_id", "pos", ((F.col("place") != F.col("keeper")) | (F.col("pos") > first)).alias("gone")).where("gone")
