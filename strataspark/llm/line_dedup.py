@@ -42,7 +42,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 #: small letter: a sample that depends on the text alone, so similar lines have similar ones.
 _SAMPLED = rf"(?s)(?=((?:^.|[^a-z]).{{0,{SHINGLE_CHARS - 1}}}))"
 #: Where a line stands, as one number: of equal lines, one is read again for its text.
-_SPOT = F.xxhash64("row_id", "pos")
+_SPOT = "xxhash64(row_id, pos) as spot"
 
 
 def _signed(lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def _signed(lines: DataFrame) -> DataFrame:
 
     Texts are not shuffled, only the least hashes that each task has found.
     """
-    shingles = lines.select("line_id", "place", _SPOT.alias("spot"), F.posexplode(F.regexp_extract_all("line", F.lit(_SAMPLED), F.lit(1))).alias("i", "shingle"))
+    shingles = lines.select("line_id", "place", F.expr(_SPOT), F.posexplode(F.regexp_extract_all("line", F.lit(_SAMPLED), F.lit(1))).alias("i", "shingle"))
     hashed = shingles.select("line_id", "place", "spot", "i", F.hash("shingle").alias("h"))
     least = [F.min(F.col("h").bitwiseXOR(F.lit(_anchor(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     found = hashed.groupBy("line_id").agg(F.min("place").alias("place"), F.min("spot").alias("spot"), F.count_if(F.col("i") == 0).alias("n"), *least)
@@ -60,7 +60,7 @@ def _signed(lines: DataFrame) -> DataFrame:
 
 def _shingles(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """All shingle hashes of the ``wanted`` distinct lines (``line_id``, ``spot``)."""
-    texts = lines.select("line_id", _SPOT.alias("spot"), "line").join(wanted, ["line_id", "spot"], "left_semi").dropDuplicates(["line_id"])
+    texts = lines.select("line_id", F.expr(_SPOT), "line").join(wanted, ["line_id", "spot"], "left_semi").dropDuplicates(["line_id"])
     # Two bytes a character, so that a shingle is found by its place.
     hashes = f"""transform(array(encode(line, 'UTF-16BE')), wide -> transform(
         sequence(1, greatest(length(line) - {SHINGLE_CHARS - 1}, 1)), i -> xxhash64(substring(wide, 2 * i - 1, {2 * SHINGLE_CHARS}))))[0]"""

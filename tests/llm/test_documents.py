@@ -58,6 +58,16 @@ def test_one_line_of_each_group_stays(spark):
     assert got == {1: f"{other}\n{line}", 2: None, 3: "own words here", 4: "", 5: ""}
 
 
+def test_near_copies_of_many_lines_are_found(spark):
+    rng = random.Random(12)
+    # Made-up lines, each with a copy in which one word differs.
+    lines = [prose(rng, rng.randint(25, 60)).capitalize() for _ in range(300)]
+    copies = [" ".join("changed" if i == 7 else w for i, w in enumerate(line.split())) for line in lines]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(copies)), (3, prose(rng, 50))], "doc_id long, text string")
+    got = {r.doc_id: r.n for r in line_dedup.without_repeated_lines(docs, removed="n").collect()}
+    assert got[1] == got[3] == 0 and got[2] >= 0.97 * len(lines)
+
+
 def test_prior_is_estimated_and_bad_text_scores_low():
     rng = np.random.default_rng(3)
     n = quality_model.N_FEATURES
