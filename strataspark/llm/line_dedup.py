@@ -40,7 +40,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 #: Signatures are drawn from the shingles at the start of a line and at any character but a
 #: small letter: a sample that depends on the text alone, so similar lines have similar ones.
-_SAMPLED = rf"(?s)(?=((?:^.|[^a-z]).{{0,{SHINGLE_CHARS - 1}}}))"
+#: A space before the line stands for its start.
+_SAMPLED = rf"(?s)(?=([^a-z].{{0,{SHINGLE_CHARS - 1}}}))"
 #: Where a line stands, as one number: of equal lines, one is read again for its text.
 _SPOT = "xxhash64(row_id, pos) as spot"
 
@@ -50,7 +51,7 @@ def _signed(lines: DataFrame) -> DataFrame:
 
     Texts are not shuffled, only the least hashes that each task has found.
     """
-    shingles = lines.select("line_id", "place", F.expr(_SPOT), F.posexplode(F.regexp_extract_all("line", F.lit(_SAMPLED), F.lit(1))).alias("i", "shingle"))
+    shingles = lines.select("line_id", "place", F.expr(_SPOT), F.posexplode(F.regexp_extract_all(F.concat(F.lit(" "), "line"), F.lit(_SAMPLED), F.lit(1))).alias("i", "shingle"))
     hashed = shingles.select("line_id", "place", "spot", "i", F.hash("shingle").alias("h"))
     least = [F.min(F.col("h").bitwiseXOR(F.lit(_anchor(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     found = hashed.groupBy("line_id").agg(F.min("place").alias("place"), F.min("spot").alias("spot"), F.count_if(F.col("i") == 0).alias("n"), *least)
@@ -58,12 +59,31 @@ def _signed(lines: DataFrame) -> DataFrame:
     return found.select("line_id", "place", "spot", "n", bands.alias("bands"))
 
 
-def _shingles(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All shingle hashes of the ``wanted`` distinct lines (``line_id``, ``spot``)."""
-    texts = lines.select("line_id", F.expr(_SPOT), "line").join(wanted, ["line_id", "spot"], "left_semi").dropDuplicates(["line_id"])
+#: Bits of one map, and the most maps sent to the tasks (4 KB each, so 32 MB).
+_MAP_BITS, _MOST_MAPS = 32_768, 8_192
+
+
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the ``wanted`` distinct lines (``line_id``, ``spot``).
+
+    Bit maps of the wanted ids sort out most other lines before the join, so that their texts
+    need no shuffle. With more lines than the maps can hold, more pass on to the join.
+    """
+    maps = min(_MOST_MAPS, 1 + 8 * wanted.count() // _MAP_BITS)
+    place = f"pmod(line_id, {maps * _MAP_BITS}L) + 1"
+    bits = wanted.groupBy(F.expr(f"bitmap_bucket_number({place})").alias("map")).agg(F.expr(f"bitmap_construct_agg(bitmap_bit_position({place}))").alias("bits"))
+    at = f"bitmap_bit_position({place})"
+    is_set = F.expr(f"shiftright(cast(conv(hex(substring(bits, cast({at} div 8 + 1 as int), 1)), 16, 10) as int), cast({at} % 8 as int)) & 1 = 1")
+    likely = lines.select("line_id", F.expr(_SPOT), "line", F.expr(f"bitmap_bucket_number({place})").alias("map")).join(F.broadcast(bits), "map").where(is_set)
+    # Rows repeated in full share a spot.
+    return likely.join(wanted, ["line_id", "spot"], "left_semi").select("line_id", "line").dropDuplicates(["line_id"])
+
+
+def _shingles(texts: DataFrame) -> DataFrame:
+    """The distinct shingles of each text, as 32-bit hashes; a shorter line is one itself."""
     # Two bytes a character, so that a shingle is found by its place.
     hashes = f"""transform(array(encode(line, 'UTF-16BE')), wide -> transform(
-        sequence(1, greatest(length(line) - {SHINGLE_CHARS - 1}, 1)), i -> xxhash64(substring(wide, 2 * i - 1, {2 * SHINGLE_CHARS}))))[0]"""
+        sequence(1, greatest(length(line) - {SHINGLE_CHARS - 1}, 1)), i -> hash(substring(wide, 2 * i - 1, {2 * SHINGLE_CHARS}))))[0]"""
     return texts.select("line_id", F.array_distinct(F.expr(hashes)).alias("shingles"))
 
 
@@ -90,7 +110,8 @@ def _links(signed: DataFrame, lines: DataFrame) -> DataFrame:
     bucket has its own order, so lines that miss each other in one can meet in another.
     """
     members = _crowded(signed.select("line_id", F.explode("bands").alias("bucket")))
-    shingles = store(_shingles(lines, signed.join(members.select("line_id").distinct(), "line_id", "left_semi").select("line_id", "spot")))
+    wanted = store(signed.join(members.select("line_id").distinct(), "line_id", "left_semi").select("line_id", "spot"))
+    shingles = store(_shingles(_texts(lines, wanted)))
     found, heads = signed.sparkSession.createDataFrame([], "a long, b long"), 1
     low, high = F.least("head", "line_id").alias("a"), F.greatest("head", "line_id").alias("b")
     while not members.isEmpty():
