@@ -300,7 +300,8 @@ def approx_hot_cells_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_points_for_map_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.sample_points_for_map(_points(spark, folder))
+    record = ("upload_id", "record_no")
+    return approx.sample_points_for_map(cleaning.clean_points(_picks(spark, folder), keep=record), keys=list(record))
 
 
 def depth_model_by_boundary_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,9 @@ def publish_reports(points: DataFrame, out_dir: str, raise_on_failure: bool = Tr
         try:
             rows = write_report(REPORTS[name](points), path)
             if show:
-                read_report(points.sparkSession, path).show(show, truncate=False)
+                # Files are read by size; their names and rows have the order of the report.
+                stored = read_report(points.sparkSession, path)
+                stored.orderBy("_metadata.file_name", "_metadata.row_index").show(show, truncate=False)
             results.append((name, rows))
         except Exception as exc:
             log.error("report %s failed: %s", name, exc)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +25,30 @@ CSV_OPTIONS = {
 EMPTY_TEXT_MARK = "\u0001"
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their first line."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    # Lines of a block are numbered in order, so the least number in block 0 is the header.
+    heads = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [[unquote(f) for f in row.files] for row in heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()]
+
+
+def _column_types(texts: DataFrame) -> dict[str, str]:
+    """bigint, double or string for each column, by all its values; string if it has none."""
+    checks = []
+    for i, name in enumerate(texts.columns):
+        c = F.col(f"`{name}`")
+        checks += [F.count(c).alias(f"n{i}"), F.count(F.when(c.rlike(r"^[+-]?\d+\z"), c.try_cast("bigint"))).alias(f"whole{i}"), F.count(c.try_cast("double")).alias(f"number{i}")]
+    seen = texts.agg(*checks).first()
+    kind = lambda i: "bigint" if seen[f"whole{i}"] == seen[f"n{i}"] else "double" if seen[f"number{i}"] == seen[f"n{i}"] else "string"
+    return {name: kind(i) if seen[f"n{i}"] else "string" for i, name in enumerate(texts.columns)}
+
+
 def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every headered CSV file under ``path`` with one schema for all files.
 
-    Without ``schema`` the column types are inferred across all files (one extra pass):
+    Without ``schema``, each file's columns are bound by its own header, so files may order
+    them differently or lack some (null there). Types are inferred across all files:
     whole-number columns become bigint, numeric ones double (NaN allowed), anything else
     string. Header names are kept as written. Empty fields are null; a quoted empty
     field is an empty text.
@@ -34,13 +57,17 @@ def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType | None
     if schema is not None:
         # Bind by header name, not position, and fail on a header that does not match.
         df = reader.option("enforceSchema", "false").schema(schema).csv(path)
+        types = {}
     else:
-        df = reader.option("inferSchema", "true").csv(path)
+        groups = _files_by_header(spark, path)
+        parts = [reader.csv(files) for files in groups] if len(groups) > 1 else [reader.csv(path)]
+        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        types = _column_types(df)
 
     def restore(f: T.StructField):
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)):
-            return c.cast("bigint").alias(f.name)
+        if types.get(f.name, "string") != "string":
+            return c.cast(types[f.name]).alias(f.name)
         if isinstance(f.dataType, T.StringType):
             return F.when(c == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(c).alias(f.name)
         return c
