@@ -1,17 +1,23 @@
-"""Removing repeated and nearly repeated lines across a corpus, in Spark SQL functions only.
+"""Removing repeated and nearly repeated lines across a corpus.
 
-Distinct lines get MinHash signatures of their character shingles. Lines that agree in a band
-of the signature are compared by exact Jaccard similarity, links are joined into components,
-and one line of each component stays: the first in the document with the smallest ``doc_id``.
+Distinct lines get MinHash signatures of all their character shingles. Lines that agree in a
+band of the signature form a bucket, whose lines are compared by exact Jaccard similarity. Links
+are joined into components, and one line of each component stays: the first in the document with
+the smallest ``doc_id``. Signatures are worked out as arrays inside the tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strataspark.llm.components import connected_components
+from strataspark.llm.shingles import mix
 from strataspark.llm.stored import store
 
 SHINGLE_CHARS = 7
@@ -21,12 +27,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 6, 4
 
 _LAST = (1 << 63) - 1
-
-
-def _anchor(i: int) -> int:
-    """Fixed points spread over the hash range. The shingle hash nearest to one (by exclusive
-    or) is as likely shared by two lines as their Jaccard similarity."""
-    return (i + 1) * 0x5851F42D % (1 << 31)
+#: Fixed points spread over the hash range. The shingle hash nearest to one (by exclusive or) is
+#: as likely shared by two lines as their Jaccard similarity.
+_ANCHORS = (np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B1)).astype(np.uint32)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -38,25 +41,74 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("place", "row_id", "pos", "line", F.xxhash64("line").alias("line_id"))
 
 
-#: Signatures are drawn from the shingles at the start of a line and at any character but a
-#: small letter: a sample that depends on the text alone, so similar lines have similar ones.
-#: A space before the line stands for its start.
-_SAMPLED = rf"(?s)(?=([^a-z].{{0,{SHINGLE_CHARS - 1}}}))"
 #: Where a line stands, as one number: of equal lines, one is read again for its text.
 _SPOT = "xxhash64(row_id, pos) as spot"
 
 
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of all shingles, line after line, and the place where each line's begin.
+
+    A line shorter than a shingle is one itself.
+    """
+    gap = "\0" * (SHINGLE_CHARS - 1)
+    codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    hashes = np.zeros(len(codes) - len(gap), np.uint64)
+    for i in range(SHINGLE_CHARS):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[i : len(hashes) + i]
+    counts = np.maximum(lengths - len(gap), 1)
+    starts = np.cumsum(counts) - counts
+    # Shingles that reach into the gap after a line are left out.
+    own = np.arange(counts.sum()) + np.repeat(np.cumsum(lengths + len(gap)) - lengths - len(gap) - starts, counts)
+    return (mix(hashes[own]) >> np.uint64(32)).astype(np.uint32), starts
+
+
+def band_hashes(lines: list[str]) -> np.ndarray:
+    """The hash of each band of each line's signature: a row for each band."""
+    hashes, starts = shingle_hashes(lines)
+    least = [np.minimum.reduceat(hashes ^ anchor, starts) for anchor in _ANCHORS]
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
+    for row in range(ROWS):
+        bands = mix(bands + np.array(least[row::ROWS], np.uint64) + np.uint64(1))
+    return bands.view(np.int64)
+
+
+def _read(lines: pa.Array) -> list[str]:
+    return [line.decode(errors="replace") for line in lines.cast(pa.binary()).to_pylist()]
+
+
+def _portions(lines: list[str], chars: int = 1 << 16) -> Iterator[list[str]]:
+    """``lines`` in runs of about ``chars`` characters, whose arrays stay small."""
+    run, size = [], 0
+    for line in lines:
+        run.append(line)
+        size += len(line)
+        if size >= chars:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+_BAND_NAMES = [f"band{i}" for i in range(BANDS)]
+
+
 def _signed(lines: DataFrame) -> DataFrame:
     """The distinct lines: ``place`` of the first, one ``spot``, their number ``n`` and band hashes.
 
-    Texts are not shuffled, only the least hashes that each task has found.
+    Texts are not shuffled.
     """
-    shingles = lines.select("line_id", "place", F.expr(_SPOT), F.posexplode(F.regexp_extract_all(F.concat(F.lit(" "), "line"), F.lit(_SAMPLED), F.lit(1))).alias("i", "shingle"))
-    hashed = shingles.select("line_id", "place", "spot", "i", F.hash("shingle").alias("h"))
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(_anchor(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    found = hashed.groupBy("line_id").agg(F.min("place").alias("place"), F.min("spot").alias("spot"), F.count_if(F.col("i") == 0).alias("n"), *least)
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    return found.select("line_id", "place", "spot", "n", bands.alias("bands"))
+
+    @F.arrow_udf(f"struct<{','.join(f'{name}: long' for name in _BAND_NAMES)}>")
+    def signature(texts: pa.Array) -> pa.Array:
+        found = [band_hashes(run) for run in _portions(_read(texts))]
+        return pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate([np.empty((BANDS, 0), np.int64), *found], axis=1)], _BAND_NAMES)
+
+    marked = lines.select("line_id", "place", F.expr(_SPOT), signature("line").alias("s")).select("line_id", "place", "spot", "s.*")
+    # Equal lines have equal bands.
+    found = marked.groupBy("line_id").agg(F.min("place").alias("place"), F.min("spot").alias("spot"), F.count("*").alias("n"), *[F.min(b).alias(b) for b in _BAND_NAMES])
+    return found.select("line_id", "place", "spot", "n", F.array(*_BAND_NAMES).alias("bands"))
 
 
 #: Bits of one map, and the most maps sent to the tasks (4 KB each, so 32 MB).

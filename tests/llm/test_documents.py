@@ -68,6 +68,22 @@ def test_near_copies_of_many_lines_are_found(spark):
     assert got[1] == got[3] == 0 and got[2] >= 0.97 * len(lines)
 
 
+def test_lines_that_differ_in_numbers_dates_or_names_are_found(spark):
+    rng = random.Random(14)
+    changes = {
+        "number": lambda: str(rng.randrange(10**9, 10**10)),
+        "date": lambda: f"{rng.randint(1950, 2020)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}",
+        "name": lambda: f"{prose(rng, 1).title()} {prose(rng, 1).title()}",
+    }
+    for change in changes.values():
+        # Made-up lines of small letters, each with a copy that has another number, date or name.
+        lines = [prose(rng, 45).split() for _ in range(300)]
+        own, other = ("\n".join(" ".join([*w[:20], change(), *w[20:]]) for w in lines) for _ in range(2))
+        docs = spark.createDataFrame([(1, own), (2, other)], "doc_id long, text string")
+        got = {r.doc_id: r.n for r in line_dedup.without_repeated_lines(docs, removed="n").collect()}
+        assert got[1] == 0 and got[2] >= 0.95 * len(lines)
+
+
 def test_prior_is_estimated_and_bad_text_scores_low():
     rng = np.random.default_rng(3)
     n = quality_model.N_FEATURES
