@@ -3,7 +3,7 @@
 Distinct lines get MinHash signatures of all their character shingles. Lines that agree in a
 band of the signature form a bucket, whose lines are compared by exact Jaccard similarity. Links
 are joined into components, and one line of each component stays: the first in the document with
-the smallest ``doc_id``. Signatures are worked out as arrays inside the tasks.
+the smallest ``doc_id``. Shingles are hashed and compared as arrays inside the tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 #: Lines of similarity 0.8 share one of 6 bands of 4 hashes with 96 % probability, those of 0.9
 #: with 99.8 %; most near copies have several relatives, and so more chances.
 BANDS, ROWS = 6, 4
+#: Lines that are compared in one go; larger buckets are dealt out in blocks of about this size.
+BLOCK = 256
 
 _LAST = (1 << 63) - 1
 #: Fixed points spread over the hash range. The shingle hash nearest to one (by exclusive or) is
@@ -131,53 +133,112 @@ def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.join(wanted, ["line_id", "spot"], "left_semi").select("line_id", "line").dropDuplicates(["line_id"])
 
 
-def _shingles(texts: DataFrame) -> DataFrame:
-    """The distinct shingles of each text, as 32-bit hashes; a shorter line is one itself."""
-    # Two bytes a character, so that a shingle is found by its place.
-    hashes = f"""transform(array(encode(line, 'UTF-16BE')), wide -> transform(
-        sequence(1, greatest(length(line) - {SHINGLE_CHARS - 1}, 1)), i -> hash(substring(wide, 2 * i - 1, {2 * SHINGLE_CHARS}))))[0]"""
-    return texts.select("line_id", F.array_distinct(F.expr(hashes)).alias("shingles"))
+def similar_lines(lines: list[str], components: list[int]) -> list[tuple[int, int]]:
+    """Links that join all similar ``lines`` (by place), directly or not.
 
-
-def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose exact Jaccard similarity is high enough."""
-    left, right = (shingles.select(F.col("line_id").alias(n), F.col("shingles").alias(f"of_{n}")) for n in "ab")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    alike = shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)
-    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
-
-
-def _crowded(members: DataFrame) -> DataFrame:
-    """``members`` of buckets that hold two lines or more."""
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    return store(members.join(store(shared), "bucket"))
+    Every two lines are compared unless they are in one component already, be it one of the
+    given ``components`` or one that the links found so far have made.
+    """
+    hashes, starts = shingle_hashes(lines)
+    n, labels = len(lines), np.unique(components, return_inverse=True)[1]
+    owners = np.repeat(np.arange(n, dtype=np.uint64), np.diff(np.r_[starts, len(hashes)]))
+    distinct = np.unique(owners << np.uint64(32) | hashes)
+    sizes = np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=n)
+    starts = np.cumsum(sizes) - sizes
+    values, numbers = np.unique(distinct.astype(np.uint32), return_inverse=True)
+    links, has = [], np.zeros(len(values), np.int64)
+    for i in range(n - 1):
+        if (labels == labels[0]).all():
+            break
+        if (labels[i + 1 :] == labels[i]).all():
+            continue
+        mine, rest = numbers[starts[i] : starts[i] + sizes[i]], starts[i + 1]
+        has[mine] = 1
+        shared = np.add.reduceat(has[numbers[rest:]], starts[i + 1 :] - rest)
+        has[mine] = 0
+        for j in i + 1 + np.flatnonzero(shared >= SIMILARITY * (sizes[i] + sizes[i + 1 :] - shared)):
+            if labels[j] != labels[i]:
+                links.append((i, int(j)))
+                labels[labels == labels[j]] = labels[i]
+    return links
+
+
+def _compared(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between similar lines of each group (``key``, ``line_id``, ``component``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(keys: list, ids: list, components: list, lines: list) -> pa.RecordBatch:
+            edges = [0, *(np.flatnonzero(np.diff(np.array(keys, np.int64))) + 1).tolist(), len(keys)] if keys else [0]
+            found = [(ids[a + i], ids[a + j]) for a, b in zip(edges, edges[1:], strict=False) if b > a + 1 for i, j in similar_lines(lines[a:b], components[a:b])]
+            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+        held: list[list] = [[], [], [], []]
+        for batch in batches:
+            columns = [*(c.to_pylist() for c in batch.columns[:3]), _read(batch.column(3))]
+            held = [a + b for a, b in zip(held, columns, strict=True)]
+            # The last group may go on in the next batch.
+            whole = held[0].index(held[0][-1]) if held[0] else 0
+            if whole:
+                yield links(*(c[:whole] for c in held))
+                held = [c[whole:] for c in held]
+        yield links(*held)
+
+    rows = groups.join(texts, "line_id").select("key", "line_id", "component", "line")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+
+
+def _buckets(signed: DataFrame) -> DataFrame:
+    """Each ``bucket`` of two lines or more: its number of lines ``n``, and two of them.
+
+    Of buckets that hold the same lines, one is returned.
+    """
+    members = signed.select("line_id", F.explode("bands").alias("bucket"))
+    sums = [F.count("*").alias("n"), F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.bit_xor(F.xxhash64("line_id")).alias("mixed")]
+    found = members.groupBy("bucket").agg(*sums).where("n > 1")
+    return found.groupBy("n", "low", "high", "mixed").agg(F.min("bucket").alias("bucket")).drop("mixed")
 
 
 def _links(signed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links between similar distinct lines that meet in a band.
+    """Links that join all similar distinct lines that meet in a band, directly or not.
 
-    All lines in a bucket are first compared with one of them. Those not like it stay, and are
-    compared with up to four of their number, then sixteen, and so on until a bucket has been
-    compared in full. So large groups of copies cost a comparison each, not one per pair. Each
-    bucket has its own order, so lines that miss each other in one can meet in another.
+    A large bucket is first compared in blocks, each of which also gets two lines common to all.
+    That joins most copies. Then its lines of different components are compared, see ``_rest``.
     """
-    members = _crowded(signed.select("line_id", F.explode("bands").alias("bucket")))
+    buckets = store(_buckets(signed))
+    members = store(signed.select("line_id", F.explode("bands").alias("bucket")).join(buckets.select("bucket", "n"), "bucket"))
     wanted = store(signed.join(members.select("line_id").distinct(), "line_id", "left_semi").select("line_id", "spot"))
-    shingles = store(_shingles(_texts(lines, wanted)))
-    found, heads = signed.sparkSession.createDataFrame([], "a long, b long"), 1
-    low, high = F.least("head", "line_id").alias("a"), F.greatest("head", "line_id").alias("b")
-    while not members.isEmpty():
-        # The order of a bucket is that of its lines' hashes after an exclusive or with its own.
-        order, slot = F.col("line_id").bitwiseXOR(F.col("bucket")), F.pmod(F.xxhash64("line_id", "bucket"), F.lit(heads)).alias("slot")
-        first = members.groupBy("bucket", slot).agg(F.min(order).alias("order"))
-        first = store(first.select("bucket", F.col("order").bitwiseXOR(F.col("bucket")).alias("head")))
-        met = members.join(first, "bucket").where("head <> line_id").select("bucket", "line_id", low, high)
-        similar = store(_similar(met.select("a", "b").distinct(), shingles))
-        found = found.union(similar)
-        done = met.join(similar, ["a", "b"]).select("bucket", "line_id").union(first)
-        members = _crowded(members.join(done, ["bucket", "line_id"], "left_anti"))
-        heads *= 4
-    return found
+    texts = store(_texts(lines, wanted))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = members.select("bucket", F.pmod(F.xxhash64("line_id"), blocks).alias("block"), "line_id")
+    common = buckets.where(F.col("n") > BLOCK).select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), F.array("low", "high").alias("both"))
+    groups = dealt.union(common.select("bucket", "block", F.explode("both"))).select(F.xxhash64("bucket", "block").alias("key"), "line_id", F.col("line_id").alias("component"))
+    found = store(_compared(groups, texts))
+    large = members.where(F.col("n") > BLOCK)
+    return found if large.isEmpty() else found.union(store(_compared(_rest(large, found), texts)))
+
+
+def _rest(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups in which all lines of a bucket meet that ``links`` have not joined.
+
+    Lines are dealt out in blocks by component, and every two blocks of a bucket make a group,
+    but for two blocks of the same single component. So a large group of copies meets only the
+    other lines of its bucket.
+    """
+    known = connected_components(links).withColumnRenamed("node", "line_id")
+    members = store(members.select("bucket", "line_id").join(known, "line_id", "left").withColumn("component", F.coalesce("component", "line_id")))
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size")).withColumn("only", F.when(F.col("size") >= BLOCK // 2, F.col("component")))
+    shares = sizes.groupBy("bucket", "only").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
+    # Small components stay whole in a block, large ones have blocks of their own.
+    salt = F.pmod(F.when(F.col("m.only").isNull(), F.xxhash64("component")).otherwise(F.xxhash64("line_id")), F.col("blocks"))
+    large = sizes.where("only is not null").select("bucket", "component", "only")
+    dealt = members.join(large, ["bucket", "component"], "left").alias("m").join(shares.alias("s"), F.expr("m.bucket = s.bucket and m.only <=> s.only"))
+    dealt = store(dealt.select("m.bucket", "line_id", "component", "m.only", F.xxhash64(F.coalesce("m.only", F.lit(0)), F.col("m.only").isNull(), salt).alias("block")))
+    blocks = dealt.select("bucket", "only", "block").distinct()
+    a, b = blocks.alias("a"), blocks.alias("b")
+    pairs = a.join(b, F.expr("a.bucket = b.bucket and a.block <= b.block and not coalesce(a.only = b.only, false)"))
+    key = F.xxhash64("a.bucket", "a.block", "b.block").alias("key")
+    sides = pairs.select(F.col("a.bucket").alias("bucket"), key, F.explode(F.array_distinct(F.array("a.block", "b.block"))).alias("block"))
+    return dealt.join(sides, ["bucket", "block"]).select("key", "line_id", "component")
 
 
 def _removed(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 
 from strataspark.llm import line_dedup, quality_model, quality_rules, simhash, sketches, toxicity
+from strataspark.llm.components import connected_components
 
 
 def prose(rng: random.Random, n: int) -> str:
@@ -84,6 +85,32 @@ def test_lines_that_differ_in_numbers_dates_or_names_are_found(spark):
         assert got[1] == 0 and got[2] >= 0.95 * len(lines)
 
 
+def test_every_similar_pair_of_a_bucket_counts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 8)
+    rng = random.Random(15)
+    # Made-up chains, in which a few words change from each line to the next, and many copies.
+    lines = []
+    for steps in (30, 30, 5):
+        words = prose(rng, 40).split()
+        for _ in range(steps):
+            words[rng.randrange(40)] = prose(rng, 1)
+            lines.append(" ".join(words))
+    lines += [lines[0].replace(lines[0].split()[9], prose(rng, 1)) for _ in range(60)]
+    lines = sorted(set(lines))
+    sets = [{line[i : i + 7] for i in range(len(line) - 6)} for line in lines]
+    expected = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                expected = [expected[j] if e == expected[i] else e for e in expected]
+    ids = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    signed = ids.selectExpr("line_id", "line_id as spot", "array(7L, 8L) as bands")
+    monkeypatch.setattr(line_dedup, "_texts", lambda lines, wanted: lines)
+    found = {r.node: r.component for r in connected_components(line_dedup._links(signed, ids)).collect()}
+    got = [found.get(i, i) for i in range(len(lines))]
+    assert len(set(zip(got, expected, strict=True))) == len(set(got)) == len(set(expected)) > 1
+
+
 def test_prior_is_estimated_and_bad_text_scores_low():
     rng = np.random.default_rng(3)
     n = quality_model.N_FEATURES
