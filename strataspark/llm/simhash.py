@@ -83,6 +83,12 @@ def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     return links.select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
+def _components(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints``, one row for each ``print``, with the ``component`` of linked fingerprints."""
+    groups = store(connected_components(similar_fingerprints(prints.select("print"), distance)))
+    return prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose fingerprints are linked, directly or not.
 
@@ -97,19 +103,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """
     marked = store(docs.select(F.col("doc_id").cast("long"), fingerprints(shingle)(F.col("text").cast("string")).alias("print")))
     prints = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = store(connected_components(similar_fingerprints(prints.select("print"), distance)))
-    named = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    named = _components(prints, distance)
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     members = named.join(least, "component").select("print", "component_id")
     return marked.join(members, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that of the smallest ``doc_id``.
+    """``docs`` with exactly one row of each near-duplicate group: that of the smallest ``doc_id``.
 
-    Rows with a null ``doc_id`` cannot be told apart by it; they stay only if their group
-    has no other documents. All columns are returned.
+    Rows are told apart by a stored number, not by ``doc_id``, so one of several rows with the
+    same ``doc_id`` stays. A row with a null ``doc_id`` stays only if its group has no other.
+    All columns are returned.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    row = "_row"
+    while row in {n.lower() for n in docs.columns}:
+        row = "_" + row
+    numbered = store(docs.withColumn(row, F.monotonically_increasing_id()), compression="zstd")
+    marked = store(numbered.select(F.col("doc_id").cast("long"), F.col(row).alias("row"), fingerprints(shingle)(F.col("text").cast("string")).alias("print")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    groups = _components(marked.groupBy("print").agg(first), distance)
+    kept = groups.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)

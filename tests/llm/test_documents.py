@@ -23,6 +23,15 @@ def test_similar_fingerprints_finds_all_links(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
 
 
+def test_one_row_of_each_group_of_documents_stays(spark):
+    rng = random.Random(3)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    # Made-up rows: delivered twice, without ids, and copies of each other.
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, prose(rng, 60))]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), *rows[6:]])
+
+
 def test_quality_measures_against_plain_counting(spark):
     rng = random.Random(4)
     texts = [None, "", " \n ", "a b", *["\n".join(rng.choices([prose(rng, 12), prose(rng, 3), "# a | b", ""], k=6)) for _ in range(25)]]
