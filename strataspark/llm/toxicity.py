@@ -1,9 +1,11 @@
-"""Toxicity by nearest labelled examples, with exact TF-IDF cosine and block-max search.
+"""Toxicity by nearest labelled examples, found by block-max search.
 
-A text is compared through the terms that mark toxic examples: words and beginnings of words.
+A text is compared only through the terms that mark toxic examples: words and beginnings of
+words. The similarity is the TF-IDF cosine over these terms, not over all words of the texts:
+the many others would drown the few that tell. A text without any gets a constant score.
 The examples lie in an inverted index whose lists are cut into blocks. The largest weight in a
 block bounds what its examples can score, so blocks that cannot reach the nearest examples
-found so far are left out, and the result is still exact.
+found so far are left out, and the examples found are still the nearest.
 """
 
 from __future__ import annotations
