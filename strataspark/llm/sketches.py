@@ -1,8 +1,8 @@
-"""Document fingerprints: sketches that keep every shingle hash under a fixed threshold.
+"""Document fingerprints: the hashes of all word shingles of a text, 32 bits each.
 
-All documents keep the same fraction of the hash space. So a sketch grows with its document,
-the sketch of a union is the union of sketches, and the share of a short text found within a
-long one can be estimated, however unequal the two are.
+No hash is left out. So the fingerprint of a union is the union of fingerprints, and the share
+of a text found within another is known however short the one and long the other. Only equal
+hashes of different shingles can blur it, one in 4 billion for each two.
 """
 
 from __future__ import annotations
@@ -18,29 +18,23 @@ from pyspark.sql import functions as F
 from strataspark.llm.shingles import word_shingle_hashes
 
 SHINGLE_WORDS = 5
-#: One hash in so many is kept.
-SCALE = 8
 
 
-def sketch(text: str | None, scale: int = SCALE, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """The distinct kept hashes of a text in ascending order.
+def sketch(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The distinct shingle hashes of a text in ascending order.
 
-    The smallest hash is always kept, so that only a text without words has an empty sketch.
+    A text of fewer than ``words`` words is one shingle itself, found only in its own copies.
     """
-    hashes = word_shingle_hashes(text or "", words)
-    kept = hashes[hashes < np.uint64((1 << 64) // scale)]
-    return np.unique(kept) if len(kept) else hashes[hashes == hashes.min(initial=(1 << 64) - 1)][:1]
+    return np.unique((word_shingle_hashes(text or "", words) >> np.uint64(32)).astype(np.uint32))
 
 
-def merge(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> np.ndarray:
+def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sketch of two texts taken together (without shingles that span both)."""
-    both = np.union1d(a, b)
-    kept = both[both < np.uint64((1 << 64) // scale)]
-    return kept if len(kept) else both[:1]
+    return np.union1d(a, b)
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the smaller text's shingles found in the other, from 0 to 1.
+    """Share of the smaller text's shingles found in the other, from 0 to 1.
 
     Two empty sketches are alike (1); an empty and another are not (0).
     """
@@ -52,11 +46,11 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 
 def encode(hashes: np.ndarray) -> str:
     """A sketch as text; equal sketches give equal texts."""
-    return base64.b64encode(hashes.astype("<u8").tobytes()).decode()
+    return base64.b64encode(hashes.astype("<u4").tobytes()).decode()
 
 
 def decode(text: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(text), "<u8")
+    return np.frombuffer(base64.b64decode(text), "<u4")
 
 
 def in_order_with_next(docs: DataFrame) -> DataFrame:

@@ -58,6 +58,17 @@ def test_sketches_estimate_containment():
     assert np.array_equal(sketches.decode(sketches.encode(a)), a)
 
 
+def test_short_texts_are_found_in_long_ones():
+    rng = random.Random(7)
+    words = prose(rng, 5000).split()
+    whole = sketches.sketch(" ".join(words))
+    for n in range(5, 31):
+        for at in rng.sample(range(len(words) - n), 20):
+            part = sketches.sketch(" ".join(words[at : at + n]))
+            assert sketches.containment(part, whole) == 1
+        assert sketches.containment(sketches.sketch(prose(rng, n)), whole) < 0.1
+
+
 def test_one_line_of_each_group_stays(spark):
     rng = random.Random(8)
     line, other = prose(rng, 40), prose(rng, 40)
