@@ -65,6 +65,7 @@ class TextEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.largest_id = max(self.library.get_vocab(with_added_tokens=True).values(), default=0)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.pieces, self.remember = PIECES[pieces], remember
         self.known = _Known(self._ask)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataspark.llm import bpe_automaton, line_dedup, packing, quality_model, quality_rules, simhash, sketches, token_counts, token_shards, toxicity
+from strataspark.llm import bpe_automaton, filter_audit, jaccard_join, line_dedup, packing, quality_model, quality_rules, simhash, sketches, token_counts, token_shards, toxicity
 from strataspark.plans.lineage import scratch_path
 
 
@@ -115,3 +115,14 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_counts.count_column(docs, tokenizer_file("byte_bpe_50k.json"))(F.col("text")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove by language in each of their 120 orders."""
+    failing = filter_audit.text_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(failing, ["A", "B", "C", "D", "E"], losses=["good", "toxic"])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document by Jaccard similarity of its five-word shingles, from 80 %."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"), words=5, percent=80)

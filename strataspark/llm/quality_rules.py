@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strataspark.functions.projection import fence
+
 
 class Rule(NamedTuple):
     """A document passes if ``measure`` lies from ``least`` to ``most``; None is no limit."""
@@ -103,6 +105,9 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
 
 
 def passing(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, with all their columns."""
+    """The rows of ``docs`` that pass all rules, with all their columns.
+
+    The measures are fenced off, or the filter would work each of them out again.
+    """
     rows, names = _measures(docs, docs["text"])
-    return rows.where(_passes(BASE_RULES, names[-1]) & _passes(RULES if rules is None else rules, names[-1])).drop(*names)
+    return fence(rows, names[-1:]).where(_passes(BASE_RULES, names[-1]) & _passes(RULES if rules is None else rules, names[-1])).drop(*names)

@@ -31,13 +31,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_shingle_hashes(text: str, size: int) -> np.ndarray:
+def word_shingle_hashes(text: str | bytes, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` words (of all words, if there are fewer).
 
     Words are separated by ASCII white space. A word's hash is the difference of two prefix
     sums over the bytes, shifted back to the start of the text.
     """
-    data = np.frombuffer(text.encode(), np.uint8)
+    data = np.frombuffer(text if isinstance(text, bytes) else text.encode(), np.uint8)
     inside = np.r_[False, (data != 32) & ((data < 9) | (data > 13)), False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]

@@ -2,10 +2,11 @@
 
 A folder of shards holds, for each range of documents in ascending key order:
 
-``tokens-*.bin``  the ids of its documents one after another, little-endian unsigned 32 bit
-``tokens-*.npz``  the index: the keys and token offsets of the documents in file order, and a
-                  minimal perfect hash from a key to the position of its document. A stored
-                  fingerprint of each key tells keys that are not in the shard.
+``tokens-*.bin``  the ids of its documents one after another, little-endian and unsigned, in 16
+                  bits where the vocabulary fits in them, else in 32
+``tokens-*.npz``  the index: the bytes of an id, the keys and token offsets of the documents in
+                  file order, and a minimal perfect hash from a key to the position of its
+                  document. A stored fingerprint of each key tells keys that are not in the shard.
 ``manifest``      a Parquet table naming the shards that count, in order. A task that is run
                   again writes new files; what its lost attempt left is in no manifest.
 """
@@ -63,22 +64,23 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, keys, sizes = worker_encoder(shipped.value, pieces), TaskContext.get().partitionId(), [], []
         name, out = f"tokens-{shard:06d}-{uuid.uuid4().hex}", None
+        width = 2 if max(encoder.largest_id, end_id or 0) < 1 << 16 else 4
         store, path = fs.FileSystem.from_uri(folder)
         for batch in batches:
             if out is None and batch.num_rows:
                 store.create_dir(path, recursive=True)
                 out = store.open_output_stream(f"{path}/{name}.bin")
             for key, text in zip(*batch.columns, strict=True):
-                ids = encoder(text.as_py()) + end
-                out.write(ids)
+                ids = np.frombuffer(encoder(text.as_py()) + end, "<u4")
+                out.write(ids.astype(f"<u{width}").tobytes())
                 keys.append(key.as_py())
-                sizes.append(len(ids) // 4)
+                sizes.append(len(ids))
         if out is None:
             return
         out.close()
         ends = np.cumsum(np.array(sizes, np.int64))
         with store.open_output_stream(f"{path}/{name}.npz") as file:
-            np.savez(packed := io.BytesIO(), **_index(keys, ends))
+            np.savez(packed := io.BytesIO(), width=np.array(width), **_index(keys, ends))
             file.write(packed.getvalue())
         named = [k for k in keys if k is not None] or [None]
         row = {"shard": shard, "name": name, "first_key": named[0], "last_key": named[-1], "n_docs": len(keys), "n_tokens": int(ends[-1])}
@@ -110,13 +112,13 @@ class Shard:
         return np.where(self.index["keys"][position] == keys, position, -1)
 
     def read(self, positions: Iterable[int]) -> Iterator[tuple[int, bytes]]:
-        """The ids at ascending positions; neighbours are read together."""
-        offsets, run = self.index["offsets"], []
+        """The ids at ascending positions, in 32 bits; neighbours are read together."""
+        offsets, width, run = self.index["offsets"], int(self.index["width"]), []
         with self.store.open_input_file(self.payload) as file:
             def flush():
                 base = int(offsets[run[0]])
-                data = file.read_at(4 * (int(offsets[run[-1] + 1]) - base), 4 * base)
-                return [(p, data[4 * (int(offsets[p]) - base) : 4 * (int(offsets[p + 1]) - base)]) for p in run]
+                data = np.frombuffer(file.read_at(width * (int(offsets[run[-1] + 1]) - base), width * base), f"<u{width}").astype("<u4")
+                return [(p, data[int(offsets[p]) - base : int(offsets[p + 1]) - base].tobytes()) for p in run]
 
             for p in positions:
                 if run and (p != run[-1] + 1 or 4 * (offsets[p] - offsets[run[0]]) > _READ_BYTES):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import glob
 import os
 import random
 import zlib
@@ -62,17 +63,20 @@ def test_packing_places_every_token_once(spark):
     assert [a for a, _ in at] == np.cumsum([0, *[n for _, n in at[:-1]]]).tolist()
 
 
-def test_shards_read_back_in_order_and_by_key(spark, scratch_dir):
+@pytest.mark.parametrize(("end_id", "width"), [(2, 2), (70_000, 4)])
+def test_shards_read_back_in_order_and_by_key(spark, scratch_dir, end_id, width):
     texts = odd_texts(30)
     keys = [None, 7, 7, *range(20, 20 + len(texts) - 3)]
     docs = spark.createDataFrame([*zip(keys, texts, strict=True)], "doc_id long, text string")
-    token_shards.write_shards(docs, f"{scratch_dir}/shards", BYTE)
+    written = token_shards.write_shards(docs, f"{scratch_dir}/shards", BYTE, end_id)
     rows = token_shards.read_shards(spark, f"{scratch_dir}/shards").orderBy("start").collect()
-    encoder = TextEncoder(read_definition(BYTE), "words")
+    encoder, end = TextEncoder(read_definition(BYTE), "words"), np.array([end_id], "<u4").tobytes()
+    assert sum(os.path.getsize(p) for p in glob.glob(f"{scratch_dir}/shards/*.bin")) == width * sum(r.n_tokens for r in written.collect())
+    assert [r.start for r in rows] == np.cumsum([0, *[r.n_tokens for r in rows[:-1]]]).tolist()
     assert [r.doc_id for r in rows] == sorted(keys, key=lambda k: -1 if k is None else k)
-    assert sorted(zlib.crc32(bytes(r.ids)) for r in rows) == sorted(zlib.crc32(encoder(t) + b"\2\0\0\0") for t in texts)
+    assert sorted(zlib.crc32(bytes(r.ids)) for r in rows) == sorted(zlib.crc32(encoder(t) + end) for t in texts)
     found = token_shards.read_documents(spark, f"{scratch_dir}/shards", [25, 7, 10**9])
-    assert set(found) == {7, 25} and found[25].tobytes() == encoder(texts[8]) + b"\2\0\0\0"
+    assert set(found) == {7, 25} and found[25].tobytes() == encoder(texts[8]) + end
 
 
 def test_count_column_takes_nulls(spark):
