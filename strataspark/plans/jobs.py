@@ -7,6 +7,8 @@ Jobs that publish outputs write under ``run_root(spark, folder)``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,19 @@ from strataspark.operators import (
     cells,
     charts,
     cleaning,
+    history,
     lines,
     modeling,
     reports,
+    sections,
     uploads,
 )
 from strataspark.plans import publish
 from strataspark.plans.upsert import upsert_latest_files
-from strataspark.schema import DEFAULT_TABLE, MEASUREMENT_COLUMNS
+from strataspark.schema import DEFAULT_TABLE, MEASUREMENT_COLUMNS, REGION_SIZE_M
 from strataspark.sources.files import read_report, write_report
 from strataspark.sources.sql_reports import sql_file_reports
-from strataspark.sources.tables import read_table, store_and_read_back, truncate
+from strataspark.sources.tables import read_table, replace_partitioned_table, replace_table, reset_table, store_and_read_back, truncate
 from strataspark.sources.workspace import run_root
 
 
@@ -333,14 +337,14 @@ def truncate_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(spark: SparkSession, folder: str) -> str:
     """Publish the four reports for ``folder`` and return their folder."""
-    out = f"{run_root(spark, folder)}/reports"
-    publish.publish_reports(_points(spark, folder), out, show=0)
-    return out
+    root = run_root(spark, folder)
+    publish.publish_reports(publish.store_points(_points(spark, folder), f"{root}/points"), f"{root}/reports", show=0)
+    return f"{root}/reports"
 
 
 def publish_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = f"{run_root(spark, folder)}/reports"
-    results = publish.publish_reports(_points(spark, folder), out)
+    root = run_root(spark, folder)
+    results = publish.publish_reports(publish.store_points(_points(spark, folder), f"{root}/points"), f"{root}/reports")
     return publish.results_frame(spark, results, "report_name")
 
 
@@ -384,3 +388,38 @@ def regional_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def sql_file_report_job(spark: SparkSession, folder: str) -> DataFrame:
     specs = read_table(spark, folder, "report_specs")
     return sql_file_reports(spark, specs, _points(spark, folder), run_root(spark, folder))
+
+
+def reports_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The four reports as they stood at the start of 2023, for audits."""
+    moment = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    results = publish.reports_as_of(_picks(spark, folder), _uploads(spark, folder), moment, run_root(spark, folder))
+    return publish.results_frame(spark, results, "report_name")
+
+
+def processed_table_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the processed table divided by 50 km region and read it back."""
+    points = _points(spark, folder).withColumns({"region_x": bin_index("easting", REGION_SIZE_M), "region_y": bin_index("northing", REGION_SIZE_M)})
+    return replace_partitioned_table(points, "survey.points_by_region", ["region_x", "region_y"])
+
+
+def reset_processed_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the processed table, then preview and empty it."""
+    replace_table(_points(spark, folder), DEFAULT_TABLE)
+    return spark.createDataFrame([reset_table(spark, DEFAULT_TABLE)], "rows_before bigint, rows_shown int, rows_left bigint")
+
+
+# --- history -------------------------------------------------------------------------
+
+
+def pick_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return history.pick_history(_picks(spark, folder), _uploads(spark, folder))
+
+
+def anomaly_changes_since_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What uploads since the start of 2024 changed in the depth anomaly report."""
+    return history.anomaly_changes_since(_picks(spark, folder), _uploads(spark, folder), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+
+
+def line_sections_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sections.line_sections(_points(spark, folder))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strataspark.operators import charts, reports
-from strataspark.schema import CHART_NAMES, REPORT_NAMES
+from strataspark.plans.upsert import clean_latest
+from strataspark.schema import CHART_NAMES, PROCESSED_COLUMNS, REPORT_NAMES
 from strataspark.sources.files import read_report, write_report
 
 log = logging.getLogger(__name__)
@@ -70,6 +73,25 @@ def publish_reports(points: DataFrame, out_dir: str, raise_on_failure: bool = Tr
     return results
 
 
+def reports_as_of(picks: DataFrame, uploads: DataFrame, moment: dt.datetime, out_dir: str) -> list[tuple[str, int | None]]:
+    """Write the four reports as they stood at ``moment``, in a folder of their own.
+
+    They come from each file's latest version among the uploads of that time, so what arrives
+    later never changes them. The cleaned points are stored once beside the reports; the current
+    table and reports are not touched. Uploads missing from the manifest play no part.
+    """
+    folder = _join(out_dir, f"as_of_{moment:%Y%m%dT%H%M%S}")
+    known = uploads.where(F.col("uploaded_at") <= F.lit(moment))
+    points = store_points(clean_latest(picks, known).select(*PROCESSED_COLUMNS), f"{folder}/points")
+    return publish_reports(points, f"{folder}/reports")
+
+
+def store_points(points: DataFrame, path: str) -> DataFrame:
+    """Write cleaned points once, so that several reports need not clean the raw text again."""
+    write_report(points, path)
+    return read_report(points.sparkSession, path)
+
+
 def publish_chart_datasets(spark: SparkSession, report_dir: str, out_dir: str,
                            raise_on_failure: bool = True) -> list[tuple[str, int | None]]:
     """Write the four chart datasets from the published reports under ``out_dir``.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,14 +86,33 @@ def write_survey_csv(df: DataFrame, path: str) -> None:
 def write_report(df: DataFrame, path: str) -> int:
     """Replace the Parquet folder at ``path`` with ``df`` and return the rows written.
 
-    The count is observed during the write itself, so the report runs once.
+    The report is written to a new folder beside ``path`` and takes its place only when it is
+    complete, so a failed write leaves the earlier report as it was. That one is kept under
+    ``_replaced`` in the same parent folder until someone clears it up. The count is observed
+    during the write itself, so the report runs once.
     """
-    from pyspark.sql import Observation
-
+    parent, _, name = path.rstrip("/").rpartition("/")
+    version = uuid.uuid4().hex
+    written, replaced = f"{parent}/_written/{name}-{version}", f"{parent}/_replaced/{name}-{version}"
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(written)
+    _switch(df.sparkSession, written, path, replaced)
     return int(seen.get["rows"])
 
 
+def _switch(spark: SparkSession, new: str, path: str, replaced: str) -> None:
+    """Put the folder ``new`` in the place of ``path``, which moves to ``replaced`` if it exists."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moved = fs.exists(at(path))
+    fs.mkdirs(at(replaced).getParent())
+    if moved and not fs.rename(at(path), at(replaced)):
+        raise OSError(f"cannot replace {path}")
+    if not fs.rename(at(new), at(path)):
+        if moved:
+            fs.rename(at(replaced), at(path))
+        raise OSError(f"cannot write {path}")
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

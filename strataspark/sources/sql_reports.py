@@ -3,49 +3,70 @@
 from __future__ import annotations
 
 import logging
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strataspark.sources.files import write_report
+from strataspark.sources.files import read_report, write_report
 
 log = logging.getLogger(__name__)
 
 POINTS_VIEW = "survey_points"
-_TRAILING = re.compile(r"[\s;]+$")
 
 
-def prepare_sql(text: str | None) -> str | None:
-    """The statement of a report text, or None when the text is blank."""
-    if text is None or not text.strip():
-        return None
-    return _TRAILING.sub("", text)
+def parse_query(spark: SparkSession, text: str) -> DataFrame:
+    """The result of ``text``, which must be one valid query.
+
+    Only a query can define a view, so the parser refuses everything that would create, change
+    or delete data before any of it runs. Comments and a closing semicolon are allowed.
+    """
+    view = f"report_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TEMPORARY VIEW {view} AS\n{text}")
+    try:
+        return spark.table(view)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
-def run_sql_report(spark: SparkSession, text: str | None, output_path: str) -> tuple[str, int | None]:
+def run_sql_report(spark: SparkSession, text: str | None, output_path: str, show: int = 0) -> tuple[str, int | None]:
     """Run one report text and replace ``output_path`` with its result.
 
-    Returns ('skipped', None) for empty text, ('failed', None) when the text is not a
-    valid query over the view, and ('written', rows) otherwise. Nothing is written
-    unless the query succeeds.
+    Returns ('skipped', None) for a missing or blank text, ('failed', None) when the text is not
+    one valid query over the view, and ('written', rows) otherwise. Earlier output stays unless
+    the query succeeds. The first ``show`` rows are printed from the written result.
     """
-    statement = prepare_sql(text)
-    if statement is None:
+    if text is None or not text.strip():
         return "skipped", None
     try:
-        # Only a query can stand in brackets: this refuses commands before any is run.
-        spark.sql(f"SELECT * FROM (\n{statement}\n)")
-        result = spark.sql(statement)
-        return "written", write_report(result, output_path)
+        rows = write_report(parse_query(spark, text), output_path)
     except Exception as exc:
         log.error("report text failed: %s", exc)
         return "failed", None
+    if show:
+        read_report(spark, output_path).orderBy("_metadata.file_name", "_metadata.row_index").show(show, truncate=False)
+    return "written", rows
 
 
-def run_sql_report_file(spark: SparkSession, path: str, output_path: str) -> tuple[str, int | None]:
-    """``run_sql_report`` for a report kept as a SQL text file."""
-    found = spark.read.text(path, wholetext=True).first()
-    return run_sql_report(spark, found and found[0], output_path)
+def read_sql_file(spark: SparkSession, path: str) -> str | None:
+    """The text of the file at ``path``; None if it is missing or cannot be read."""
+    try:
+        found = spark.read.text(path, wholetext=True).first()
+    except Exception as exc:
+        log.error("no report text at %s: %s", path, exc)
+        return None
+    return found and found[0]
+
+
+def sql_reports_from_files(spark: SparkSession, files: list[tuple[str, str, str]], points: DataFrame, show: int = 5) -> DataFrame:
+    """Run each report kept as a SQL text file over ``points`` (visible as ``survey_points``).
+
+    ``files`` lists (report name, path of the text, output folder). Returns ``report_name``,
+    ``status`` ('written', 'skipped' or 'failed') and ``rows_written``. One bad file does not
+    stop the others.
+    """
+    points.createOrReplaceTempView(POINTS_VIEW)
+    results = [(name, *run_sql_report(spark, read_sql_file(spark, path), out, show)) for name, path, out in files]
+    return spark.createDataFrame(results, "report_name string, status string, rows_written bigint")
 
 
 def sql_file_reports(spark: SparkSession, specs: DataFrame, points: DataFrame, output_root: str) -> DataFrame:

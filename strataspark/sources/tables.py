@@ -31,6 +31,14 @@ def ensure_database(spark: SparkSession, qualified: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def _new_version(spark: SparkSession, qualified: str) -> str:
+    """A new folder for the next version of a table, beside those of its database."""
+    ensure_database(spark, qualified)
+    database, name = split_name(qualified)
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{home.rstrip('/')}/{name}_versions/{uuid.uuid4().hex}"
+
+
 def replace_table(df: DataFrame, qualified: str = DEFAULT_TABLE) -> None:
     """Replace a Parquet table as a whole, creating its database if missing.
 
@@ -39,10 +47,7 @@ def replace_table(df: DataFrame, qualified: str = DEFAULT_TABLE) -> None:
     table as it was. Files of earlier versions stay until they are cleaned up by hand.
     """
     spark = df.sparkSession
-    ensure_database(spark, qualified)
-    database, name = split_name(qualified)
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    location = f"{home.rstrip('/')}/{name}_versions/{uuid.uuid4().hex}"
+    location = _new_version(spark, qualified)
     df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.catalog.createTable(qualified, location, "parquet")
@@ -64,3 +69,33 @@ def truncate(spark: SparkSession, qualified: str = DEFAULT_TABLE) -> tuple[int,
     table = spark.table(qualified)
     return table.count(), len(table.columns)
 
+
+def replace_partitioned_table(df: DataFrame, qualified: str, keys: list[str]) -> DataFrame:
+    """Replace a Parquet table divided by ``keys``, its last columns, and return it read back.
+
+    The rows of one key lie in files of their own, so a filter on the keys opens only those.
+    Rows are dealt out by key, and adaptive execution spreads a large key over several tasks and
+    files. As in ``replace_table``, a failed write leaves the earlier table as it was.
+    """
+    if df.columns[-len(keys) :] != keys:
+        raise ValueError("the keys must be the last columns")
+    spark = df.sparkSession
+    location = _new_version(spark, qualified)
+    df.hint("rebalance", *keys).write.partitionBy(*keys).parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} ({df.schema.toDDL()}) USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(qualified)
+    return spark.table(qualified)
+
+
+def reset_table(spark: SparkSession, qualified: str = DEFAULT_TABLE, show: int = 5) -> tuple[int, int, int]:
+    """Show some rows of a table, then empty it; return the rows before, shown and left.
+
+    The table keeps its name and columns. If it is missing or cannot be read for the preview,
+    this fails before anything is emptied.
+    """
+    table = spark.table(qualified)
+    rows_before, preview = table.count(), table.limit(show).collect()
+    spark.createDataFrame(preview, table.schema).show(show, truncate=False)
+    rows_left, _ = truncate(spark, qualified)
+    return rows_before, len(preview), rows_left

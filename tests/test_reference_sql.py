@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same_rows
 
-from strataspark.operators import boundaries, cells, charts, cleaning, lines, reports, uploads
+from strataspark.operators import boundaries, cells, charts, cleaning, history, lines, reports, sections, uploads
 from strataspark.plans import jobs, upsert
 from strataspark.streaming import jobs as stream_jobs
 
@@ -58,6 +58,9 @@ CASES = [
     (jobs.implausible_positions_job, uploads.IMPLAUSIBLE_POSITIONS_SQL),
     (jobs.reupload_pick_changes_job, uploads.REUPLOAD_PICK_CHANGES_SQL),
     (jobs.ingest_upsert_by_file_job, upsert.INGEST_UPSERT_BY_FILE_SQL),
+    (jobs.pick_history_job, history.PICK_HISTORY_SQL),
+    (jobs.anomaly_changes_since_job, history.anomaly_changes_sql("2024-01-01")),
+    (jobs.line_sections_job, sections.LINE_SECTIONS_SQL),
     (jobs.table_roundtrip_job, cleaning.CLEAN_POINTS_SQL),
     (jobs.load_report_job, charts.LOAD_REPORT_SQL),
     (jobs.column_profile_job, charts.COLUMN_PROFILE_SQL),
@@ -79,7 +82,8 @@ CASES = [
 ]
 
 # The cleaning and report core is also checked on the copy with nulls and repeated keys.
-ODD_CASES = CASES[:22]
+HISTORY = [c for c in CASES if c[0] in (jobs.pick_history_job, jobs.anomaly_changes_since_job, jobs.line_sections_job)]
+ODD_CASES = CASES[:22] + HISTORY
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
