@@ -83,14 +83,13 @@ def cell_stats(points: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
 def points_with_cell_stats(points: DataFrame) -> DataFrame:
     """Every point with a cell and a depth, with its cell's statistics attached.
 
-    The statistics are one row per cell, so the join is many-to-one. It is left to
-    the planner: adaptive execution broadcasts the statistics when they are small at
-    run time and splits a dense cell's partition otherwise.
+    The statistics are one row per cell, so the join is many-to-one; see
+    ``join_statistics`` for dense cells.
     """
     usable = points.where(_not_null("grid_x", "grid_y", "depth")).select(
         "survey_name", "survey_line", "vertex", "depth", "grid_x", "grid_y"
     )
-    return usable.join(cell_stats(points), list(CELL_KEYS), "inner").select(
+    return join_statistics(usable, cell_stats(points), "cell_points", (), CELL_KEYS).select(
         "survey_name", "survey_line", "vertex", "depth", "grid_x", "grid_y",
         "cell_points", "cell_avg_depth", "cell_std_depth",
     )
@@ -113,6 +112,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, nullable_keys: Sequence[st
     return l.join(r, cond, how).select(*cols)
 
 
+#: Groups of more rows than this are joined to their statistics apart from the others.
+DENSE_ROWS = 1_000_000
+
+
+def join_statistics(rows: DataFrame, stats: DataFrame, size: str, nullable_keys: Sequence[str], keys: Sequence[str],
+                    dense_rows: int = DENSE_ROWS) -> DataFrame:
+    """Attach to each of ``rows`` the ``stats`` of its group, without sending a dense group to one task.
+
+    ``stats`` has one row for each group, whose number of rows is its column ``size``. Groups
+    above ``dense_rows`` are few, at most one for each so many rows, so their statistics are
+    broadcast. Their rows are then dealt out evenly, while the others meet theirs by key.
+    """
+    every = [*nullable_keys, *keys]
+    names = [c for c in stats.columns if c not in every]
+    dense = stats.where(F.col(size) > dense_rows).select(*every, F.struct(*names).alias("__dense"))
+    known = null_safe_join(rows, F.broadcast(dense), nullable_keys, keys, "left")
+    # No statistics carry the numbers that rows of dense groups are dealt out by. A plain 0 on
+    # their side would be folded away, and with it the number as a part of the join key.
+    share = F.when(F.col("__dense").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)) + 1)
+    usual = stats.select(*every, F.struct(*names).alias("__usual"), F.when(F.col(size) > dense_rows, -1).otherwise(0).cast("bigint").alias("__share"))
+    joined = null_safe_join(known.withColumn("__share", share.cast("bigint")), usual, nullable_keys, [*keys, "__share"], "left")
+    found = joined.withColumn("__found", F.coalesce("__dense", "__usual")).where(F.col("__found").isNotNull())
+    return found.select(*rows.columns, *[F.col(f"__found.{n}").alias(n) for n in names])
+
+
 ANOMALY_COLUMNS = (
     "vertex", "survey_line", "longitude", "latitude", "depth", "cell_avg_depth",
     "cell_std_depth", "cell_points", "grid_x", "grid_y", "depth_anomaly",
@@ -125,7 +149,7 @@ def _anomalies(points: DataFrame, threshold: float, group_keys: Sequence[str]) -
         points.select(*group_keys, "vertex", "survey_line", "longitude", "latitude", "depth", "grid_x", "grid_y"),
         ["longitude", "latitude"],
     ).where(_not_null("grid_x", "grid_y", "depth", "vertex", "survey_line", "longitude", "latitude"))
-    joined = null_safe_join(candidates, stats, group_keys, CELL_KEYS)
+    joined = join_statistics(candidates, stats, "cell_points", group_keys, CELL_KEYS)
     scored = joined.select(
         *group_keys,
         "vertex",
