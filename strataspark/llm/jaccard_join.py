@@ -30,9 +30,6 @@ from strataspark.llm.components import connected_components
 from strataspark.llm.shingles import mix, word_shingle_hashes
 from strataspark.llm.stored import store
 
-#: Turns in which all sets left over are compared with one of the main cluster they meet.
-_TURNS = 2
-
 #: A segment is costly if it would bring together a set and more others than this.
 COSTLY = 64
 
@@ -313,22 +310,23 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int, costly: i
     sketches = sets.select("set_id", "n", "sketch")
     texts = _texts_of(docs, sets.join(wanted, "set_id", "left_semi").select("set_id", "spot"))
     links = _similar(_closest(members.select(F.col("low").alias("a"), F.col("set_id").alias("b")).where("a <> b")), texts, words, percent)
-    mixed, turn = _clustered(members, links), 0
-    while True:
+    mixed, turn, worthwhile = _clustered(members, links), 0, True
+    while worthwhile:
         turn += 1
-        # The first turns spare most comparisons within families of copies.
-        left = mixed if turn <= _TURNS else mixed.where(F.col("others") > costly)
-        found = _similar(_heads(left, turn), texts, words, percent)
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        mixed = _clustered(mixed, links)
+        # The first turn spares most comparisons within families of copies.
+        pairs = store(_heads(mixed if turn == 1 else mixed.where(F.col("others") > costly), turn))
+        found = _similar(pairs, texts, words, percent)
+        n = found.count()
+        worthwhile = 10 * n > pairs.count()
+        if n:
+            links = links.union(found)
+            mixed = _clustered(mixed, links)
     skipped = store(mixed.where(F.col("others") > costly).groupBy("set_id", "larger").agg(F.count("*").alias("skipped")))
     links = links.union(_similar(_across(mixed.where(F.col("others") <= costly), skipped, sketches, percent), texts, words, percent))
     heavy = store(roles.join(skipped, ["set_id", "larger"], "left").where("coalesce(skipped, 0) > spare").select("set_id", "larger"))
     if heavy.isEmpty():
         return links
-    known = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    known = mixed.groupBy("set_id").agg(F.min("cluster").alias("cluster"))
     marked = heavy.join(known, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
     return links.union(_similar(_by_neighbourhoods(marked, mixed.where(F.col("others") > costly), texts, sketches, words, percent), texts, words, percent))
 
