@@ -62,12 +62,17 @@ def scheme(size: int, percent: int, larger: bool) -> tuple[int, int, int] | None
     return band, needed, needed + max(10, needed // 6)
 
 
+def segment_places(shingles: np.ndarray, band: int, n: int) -> np.ndarray:
+    """Which of the ``n`` segments of a band each shingle belongs to."""
+    return ((mix(shingles + np.uint64(band + 1)) >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+
+
 class Segments:
     """The shingles of one set by segment. ``sums`` identify what a segment holds, and taking a
     shingle out of a segment takes its own number off the sum."""
 
     def __init__(self, shingles: np.ndarray, band: int, n: int):
-        place = ((mix(shingles + np.uint64(band + 1)) >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+        place = segment_places(shingles, band, n)
         order = np.argsort(place, kind="stable")
         self.place, self.numbers, self.band = place[order], mix(shingles[order]), band
         self.starts = np.flatnonzero(np.r_[True, self.place[1:] != self.place[:-1]])
@@ -116,7 +121,7 @@ def _described(words: int, percent: int):
             spare = []
             for larger in (False, True):
                 cut = scheme(len(shingles), percent, larger) if len(shingles) else None
-                spare.append(len(Segments(shingles, cut[0], cut[2]).starts) - cut[1] if cut else None)
+                spare.append(np.count_nonzero(np.bincount(segment_places(shingles, cut[0], cut[2]).astype(np.int64))) - cut[1] if cut else None)
             set_id = int(mix(mix(shingles).sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else None
             rows.append((set_id, len(shingles), *spare, sketch(shingles)))
         types = {"set_id": pa.int64(), "n": pa.int64(), "spare": pa.int32(), "spare_larger": pa.int32(), "sketch": pa.list_(pa.int64())}
