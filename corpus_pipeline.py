@@ -26,8 +26,10 @@ def pass_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of each group of repeated or nearly repeated lines; ``n_chars`` follows."""
+    """Keep one of each group of repeated or nearly repeated lines; ``n_chars`` follows, if given."""
     cleaned = line_dedup.without_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
