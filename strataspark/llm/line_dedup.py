@@ -214,17 +214,20 @@ def _links(signed: DataFrame, lines: DataFrame) -> DataFrame:
     groups = dealt.union(common.select("bucket", "block", F.explode("both"))).select(F.xxhash64("bucket", "block").alias("key"), "line_id", F.col("line_id").alias("component"))
     found = store(_compared(groups, texts))
     large = members.where(F.col("n") > BLOCK)
-    return found if large.isEmpty() else found.union(store(_compared(_rest(large, found), texts)))
+    if large.isEmpty():
+        return found
+    known = store(connected_components(found))
+    return known.toDF("a", "b").union(store(_compared(_rest(large, known), texts)))
 
 
-def _rest(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Groups in which all lines of a bucket meet that ``links`` have not joined.
+def _rest(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Groups in which all lines of a bucket meet that are in different ``known`` components.
 
     Lines are dealt out in blocks by component, and every two blocks of a bucket make a group,
     but for two blocks of the same single component. So a large group of copies meets only the
     other lines of its bucket.
     """
-    known = connected_components(links).withColumnRenamed("node", "line_id")
+    known = known.withColumnRenamed("node", "line_id")
     members = store(members.select("bucket", "line_id").join(known, "line_id", "left").withColumn("component", F.coalesce("component", "line_id")))
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size")).withColumn("only", F.when(F.col("size") >= BLOCK // 2, F.col("component")))
     shares = sizes.groupBy("bucket", "only").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
