@@ -17,6 +17,7 @@ from strataspark.functions.projection import add_lon_lat
 from strataspark.operators import (
     approx,
     boundaries,
+    boundary_order,
     cells,
     charts,
     cleaning,
@@ -29,6 +30,7 @@ from strataspark.operators import (
 )
 from strataspark.plans import publish
 from strataspark.plans.upsert import upsert_latest_files
+from strataspark.plans.withdrawals import uploaded_between, withdraw_uploads
 from strataspark.schema import DEFAULT_TABLE, MEASUREMENT_COLUMNS, REGION_SIZE_M
 from strataspark.sources.files import read_report, write_report
 from strataspark.sources.sql_reports import sql_file_reports
@@ -304,8 +306,10 @@ def approx_hot_cells_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_points_for_map_job(spark: SparkSession, folder: str) -> DataFrame:
-    record = ("upload_id", "record_no")
-    return approx.sample_points_for_map(cleaning.clean_points(_picks(spark, folder), keep=record), keys=list(record))
+    # The place in the input tells equal rows apart, so each is drawn for itself.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place")
+    picks = _picks(spark, folder)
+    return approx.sample_points_for_map(cleaning.clean_points(picks.select(*picks.columns, place), keep=["place"]), keys=["place"])
 
 
 def depth_model_by_boundary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,3 +427,16 @@ def anomaly_changes_since_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_sections_job(spark: SparkSession, folder: str) -> DataFrame:
     return sections.line_sections(_points(spark, folder))
+
+
+def boundary_order_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return boundary_order.boundary_order_conflicts(_points(spark, folder))
+
+
+def withdraw_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all uploads, then withdraw those of the second half of 2020 and publish again."""
+    picks, uploads, root = _picks(spark, folder), _uploads(spark, folder), run_root(spark, folder)
+    table = f"{root}/upserted_points"
+    upsert_latest_files(spark, picks, uploads, table, reset=True)
+    faulty = uploaded_between(uploads, dt.datetime(2020, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc))
+    return withdraw_uploads(picks, uploads, faulty, table, f"{root}/withdrawn_uploads", f"{root}/reports")

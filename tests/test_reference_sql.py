@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same_rows
 
-from strataspark.operators import boundaries, cells, charts, cleaning, history, lines, reports, sections, uploads
-from strataspark.plans import jobs, upsert
+from strataspark.operators import boundaries, boundary_order, cells, charts, cleaning, history, lines, reports, sections, uploads
+from strataspark.plans import jobs, upsert, withdrawals
 from strataspark.streaming import jobs as stream_jobs
 
 INGEST_SQL = cleaning.clean_points_sql(keep=("upload_id", "record_no"))
@@ -61,6 +61,8 @@ CASES = [
     (jobs.pick_history_job, history.PICK_HISTORY_SQL),
     (jobs.anomaly_changes_since_job, history.anomaly_changes_sql("2024-01-01")),
     (jobs.line_sections_job, sections.LINE_SECTIONS_SQL),
+    (jobs.boundary_order_conflicts_job, boundary_order.BOUNDARY_ORDER_CONFLICTS_SQL),
+    (jobs.withdraw_uploads_job, withdrawals.WITHDRAW_UPLOADS_SQL),
     (jobs.table_roundtrip_job, cleaning.CLEAN_POINTS_SQL),
     (jobs.load_report_job, charts.LOAD_REPORT_SQL),
     (jobs.column_profile_job, charts.COLUMN_PROFILE_SQL),
@@ -82,7 +84,7 @@ CASES = [
 ]
 
 # The cleaning and report core is also checked on the copy with nulls and repeated keys.
-HISTORY = [c for c in CASES if c[0] in (jobs.pick_history_job, jobs.anomaly_changes_since_job, jobs.line_sections_job)]
+HISTORY = [c for c in CASES if c[0] in (jobs.pick_history_job, jobs.anomaly_changes_since_job, jobs.line_sections_job, jobs.boundary_order_conflicts_job, jobs.withdraw_uploads_job)]
 ODD_CASES = CASES[:22] + HISTORY
 
 
