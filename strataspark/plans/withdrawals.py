@@ -56,7 +56,9 @@ def withdraw_uploads(picks: DataFrame, uploads: DataFrame, faulty: DataFrame, ta
         return read_report(spark, changes).withColumn("rows_after", F.lit(0).cast("long"))
     files = read_report(spark, changes)
 
-    fallen_back = files.where("upload_after <> upload_before").select(F.col("upload_after").alias("upload_id"))
+    # The table may still hold the version that a file falls back to, if no picks of the next came in.
+    held = spark.read.schema(schema).parquet(table_path).select("upload_id").distinct()
+    fallen_back = files.where("upload_after <> upload_before").select(F.col("upload_after").alias("upload_id")).join(held, "upload_id", "left_anti")
     merge_uploads(spark, picks.join(fallen_back, "upload_id", "left_semi"), after, table_path, WITHDRAWAL_MERGE)
     publish_reports(read_upserted(spark, table_path, after, schema).select(*PROCESSED_COLUMNS), report_dir)
     known = read_report(spark, register).union(gone) if _exists(spark, register) else gone
