@@ -129,6 +129,42 @@ def add_lon_lat(
     )
 
 
+def move_to_zone(df: DataFrame, zone: str, target: int = DEFAULT_ZONE, easting: str = "easting", northing: str = "northing") -> DataFrame:
+    """Restate grid coordinates given in the zone of column ``zone`` in the ``target`` zone.
+
+    ``add_lon_lat`` finds the same place for the new coordinates in the target zone as for the
+    old ones in their own. Rows that are in the target zone already keep theirs bit for bit.
+    The way leads over the conformal sphere, on which both zones are plain transverse Mercator
+    maps. Its last step solves the inverse series by iteration: each round leaves less than a
+    hundredth of the error, so six rounds reach the precision of a double.
+    """
+    columns = df.columns
+    scale = _double(SCALE_FACTOR * RECTIFYING_RADIUS_M)
+
+    def series(term: str, xi: str, eta: str, sign: str) -> str:
+        trig, hyperbolic = ("sin", "cosh") if term == "xi" else ("cos", "sinh")
+        return "".join(f" {sign} {_double(b)} * {trig}({2 * j} * {xi}) * {hyperbolic}({2 * j} * {eta})" for j, b in enumerate(BETA, start=1))
+
+    # Rows of the target zone are null from here on, so nothing is worked out for them.
+    df = df.withColumns({
+        "__xi": F.expr(f"CASE WHEN `{zone}` <> {target} THEN (`{northing}` - {_double(FALSE_NORTHING_M)}) / {scale} END"),
+        "__eta": F.expr(f"CASE WHEN `{zone}` <> {target} THEN (`{easting}` - {_double(FALSE_EASTING_M)}) / {scale} END"),
+    })
+    df = df.withColumns({"__x": F.expr("__xi" + series("xi", "__xi", "__eta", "-")), "__y": F.expr("__eta" + series("eta", "__xi", "__eta", "-"))})
+    df = df.withColumns({
+        "__chi": F.expr("asin(sin(__x) / cosh(__y))"),
+        "__lon": F.expr(f"atan2(sinh(__y), cos(__x)) + radians(CAST((`{zone}` - {target}) * 6 AS DOUBLE))"),
+    })
+    df = df.withColumns({"__x": F.expr("atan2(sin(__chi), cos(__chi) * cos(__lon))"), "__y": F.expr("atanh(cos(__chi) * sin(__lon))")})
+    df = df.withColumns({"__xi": F.col("__x"), "__eta": F.col("__y")})
+    for _ in range(6):
+        df = df.withColumns({"__xi": F.expr("__x" + series("xi", "__xi", "__eta", "+")), "__eta": F.expr("__y" + series("eta", "__xi", "__eta", "+"))})
+    return df.withColumns({
+        easting: F.expr(f"coalesce(__eta * {scale} + {_double(FALSE_EASTING_M)}, `{easting}`)"),
+        northing: F.expr(f"coalesce(__xi * {scale} + {_double(FALSE_NORTHING_M)}, `{northing}`)"),
+    }).select(*columns)
+
+
 def fence(df: DataFrame, columns: list[str]) -> DataFrame:
     """Re-emit ``columns`` through a generator so later filters on them stay above it.
 

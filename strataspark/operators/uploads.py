@@ -7,7 +7,7 @@ run-time size is under the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataspark.functions.numeric import read_number
@@ -15,6 +15,10 @@ from strataspark.functions.numeric import read_number
 # ``<stem>_<YYYYMMDD>_<HHMMSS>.<ext>``: the stem names the deliverable.
 FILE_NAME_SUFFIX = r"_[0-9]{8}_[0-9]{6}\.[^._/]+$"
 
+# Where eastings and northings of a southern projection zone lie: from the first, below the second.
+EASTING_RANGE_M = (100000.0, 900000.0)
+NORTHING_RANGE_M = (1000000.0, 10000000.0)
+
 PICK_CONTENT_COLUMNS = (
     "survey_name", "survey_line", "vertex", "segment_id", "easting", "northing",
     "latitude", "longitude", "elevation", "aem_dem", "depth", "depth_confidence",
@@ -128,6 +132,21 @@ def unmatched_survey_names(picks: DataFrame, surveys: DataFrame) -> DataFrame:
     )
 
 
+def add_catalogue_entry(rows: DataFrame, surveys: DataFrame, columns: tuple[str, ...], out: str = "entry") -> DataFrame:
+    """Add the catalogue entry of each row's survey: a struct of its ``survey_name`` and ``columns``.
+
+    That is the entry of exactly this name, else the one that ``unmatched_survey_names``
+    suggests, else null.
+    """
+    entries = surveys.select("survey_name", F.struct("survey_name", *columns).alias("__same"))
+    alike = surveys.groupBy(_name_key(F.col("survey_name")).alias("__key")).agg(
+        F.min_by(F.struct("survey_name", *columns), "survey_name").alias("__alike")
+    )
+    keyed = rows.withColumn("__key", _name_key(F.col("survey_name")))
+    found = keyed.join(entries, "survey_name", "left").join(alike, "__key", "left")
+    return found.select(*[rows[c] for c in rows.columns], F.coalesce("__same", "__alike").alias(out))
+
+
 def survey_upload_activity(uploads: DataFrame, picks: DataFrame) -> DataFrame:
     """Files and picks arriving per UTC calendar day of upload."""
     manifest = _manifest(uploads).select("upload_id", utc_date(F.col("uploaded_at")).alias("upload_day"))
@@ -182,10 +201,23 @@ def confidence_mix_by_survey(picks: DataFrame) -> DataFrame:
     )
 
 
+def plausible_position(
+    easting: Column,
+    northing: Column,
+    easting_range: tuple[float, float] = EASTING_RANGE_M,
+    northing_range: tuple[float, float] = NORTHING_RANGE_M,
+) -> Column:
+    """Whether a position can lie in a southern projection zone; null where a coordinate is."""
+    return (
+        (easting >= F.lit(easting_range[0])) & (easting < F.lit(easting_range[1]))
+        & (northing >= F.lit(northing_range[0])) & (northing < F.lit(northing_range[1]))
+    )
+
+
 def implausible_positions(
     picks: DataFrame,
-    easting_range: tuple[float, float] = (100000.0, 900000.0),
-    northing_range: tuple[float, float] = (1000000.0, 10000000.0),
+    easting_range: tuple[float, float] = EASTING_RANGE_M,
+    northing_range: tuple[float, float] = NORTHING_RANGE_M,
 ) -> DataFrame:
     """Raw picks whose readable position cannot lie in the projection zone.
 
@@ -196,10 +228,7 @@ def implausible_positions(
     n = read_number("northing", picks.schema["northing"].dataType)
 
     def plausible(x, y):
-        return (
-            (x >= F.lit(easting_range[0])) & (x < F.lit(easting_range[1]))
-            & (y >= F.lit(northing_range[0])) & (y < F.lit(northing_range[1]))
-        )
+        return plausible_position(x, y, easting_range, northing_range)
 
     read = picks.select("upload_id", "record_no", "survey_name", e.alias("easting"), n.alias("northing"))
     readable = read.where(
@@ -298,6 +327,14 @@ WITH names AS (
 SELECT n.survey_name, n.n_rows, c.catalog_match
 FROM names n LEFT JOIN cat c ON lower(regexp_replace(n.survey_name, '^\s+|\s+$', '', 'g')) = c.k"""
 
+#: Every stored survey name of the picks with its catalogue entry, for use as a subquery.
+CATALOGUE_ENTRIES_SQL = r"""
+SELECT n.survey_name AS stored_name, s.* FROM (SELECT DISTINCT survey_name FROM depth_picks) n
+JOIN surveys s ON s.survey_name = coalesce(
+  (SELECT max(x.survey_name) FROM surveys x WHERE x.survey_name = n.survey_name),
+  (SELECT min(x.survey_name) FROM surveys x
+   WHERE lower(regexp_replace(x.survey_name, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(n.survey_name, '^\s+|\s+$', '', 'g'))))"""
+
 SURVEY_UPLOAD_ACTIVITY_SQL = f"""
 WITH m AS ({_MANIFEST_SQL}), c AS (SELECT upload_id, count(*) AS n FROM depth_picks GROUP BY upload_id)
 SELECT CAST(timezone('UTC', m.uploaded_at) AS DATE) AS upload_day, CAST(count(DISTINCT m.upload_id) AS BIGINT) AS uploads,

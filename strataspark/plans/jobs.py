@@ -29,7 +29,8 @@ from strataspark.operators import (
     uploads,
 )
 from strataspark.plans import publish
-from strataspark.plans.upsert import upsert_latest_files
+from strataspark.plans.curation import curate_points
+from strataspark.plans.upsert import clean_latest, upsert_latest_files
 from strataspark.plans.withdrawals import uploaded_between, withdraw_uploads
 from strataspark.schema import DEFAULT_TABLE, MEASUREMENT_COLUMNS, REGION_SIZE_M
 from strataspark.sources.files import read_report, write_report
@@ -440,3 +441,10 @@ def withdraw_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
     upsert_latest_files(spark, picks, uploads, table, reset=True)
     faulty = uploaded_between(uploads, dt.datetime(2020, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc))
     return withdraw_uploads(picks, uploads, faulty, table, f"{root}/withdrawn_uploads", f"{root}/reports")
+
+
+def master_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the current picks of all deliveries into the table ``survey.master_points``."""
+    root = run_root(spark, folder)
+    current = clean_latest(_picks(spark, folder), _uploads(spark, folder))
+    return curate_points(current, read_table(spark, folder, "surveys"), "survey.master_points", f"{root}/points_for_review", f"{root}/points")
