@@ -26,6 +26,7 @@ from strataspark.operators import (
     modeling,
     reports,
     sections,
+    spacing,
     uploads,
 )
 from strataspark.plans import publish
@@ -430,6 +431,10 @@ def line_sections_job(spark: SparkSession, folder: str) -> DataFrame:
     return sections.line_sections(_points(spark, folder))
 
 
+def line_spacing_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    return spacing.line_spacing_check(_points(spark, folder), read_table(spark, folder, "surveys"))
+
+
 def boundary_order_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return boundary_order.boundary_order_conflicts(_points(spark, folder))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same_rows
 
-from strataspark.operators import boundaries, boundary_order, cells, charts, cleaning, history, lines, reports, sections, uploads
+from strataspark.operators import boundaries, boundary_order, cells, charts, cleaning, history, lines, reports, sections, spacing, uploads
 from strataspark.plans import curation, jobs, upsert, withdrawals
 from strataspark.streaming import jobs as stream_jobs
 
@@ -63,6 +63,7 @@ CASES = [
     (jobs.line_sections_job, sections.LINE_SECTIONS_SQL),
     (jobs.boundary_order_conflicts_job, boundary_order.BOUNDARY_ORDER_CONFLICTS_SQL),
     (jobs.withdraw_uploads_job, withdrawals.WITHDRAW_UPLOADS_SQL),
+    (jobs.line_spacing_check_job, spacing.LINE_SPACING_CHECK_SQL),
     (jobs.master_points_job, curation.MASTER_POINTS_SQL),
     (jobs.table_roundtrip_job, cleaning.CLEAN_POINTS_SQL),
     (jobs.load_report_job, charts.LOAD_REPORT_SQL),
@@ -85,7 +86,7 @@ CASES = [
 ]
 
 # The cleaning and report core is also checked on the copy with nulls and repeated keys.
-HISTORY = [c for c in CASES if c[0] in (jobs.pick_history_job, jobs.anomaly_changes_since_job, jobs.line_sections_job, jobs.boundary_order_conflicts_job, jobs.withdraw_uploads_job, jobs.master_points_job)]
+HISTORY = [c for c in CASES if c[0] in (jobs.pick_history_job, jobs.anomaly_changes_since_job, jobs.line_sections_job, jobs.boundary_order_conflicts_job, jobs.withdraw_uploads_job, jobs.master_points_job, jobs.line_spacing_check_job)]
 ODD_CASES = CASES[:22] + HISTORY
 
 
