@@ -1,8 +1,8 @@
-"""Document fingerprints: the hashes of all word shingles of a text, 32 bits each.
+"""Document fingerprints: the hashes of a text's word shingles below a fixed threshold.
 
-No hash is left out. So the fingerprint of a union is the union of fingerprints, and the share
-of a text found within another is known however short the one and long the other. Only equal
-hashes of different shingles can blur it, one in 4 billion for each two.
+The threshold is the same for all texts. So a shingle is in every sketch of a text that holds it
+or in none, the sketch of a union is the union of sketches, and the share of a text found within
+another can be told however short the one and long the other.
 """
 
 from __future__ import annotations
@@ -19,22 +19,32 @@ from strataspark.llm.shingles import word_shingle_hashes
 
 SHINGLE_WORDS = 5
 
+#: Share of the hash space below the threshold. Half keeps texts of ten words comparable.
+KEPT_SHARE = 0.5
 
-def sketch(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """The distinct shingle hashes of a text in ascending order.
+
+def sketch(text: str | None, words: int = SHINGLE_WORDS, share: float = KEPT_SHARE) -> np.ndarray:
+    """The distinct 32-bit shingle hashes of a text below ``share`` of their range, ascending.
 
     A text of fewer than ``words`` words is one shingle itself, found only in its own copies.
+    Where no hash of a text is below the threshold, its smallest one stands for it, so that only
+    texts without words have an empty sketch. Such a text is found in its copies, but not in
+    longer texts: with half of the range, this happens to one in 2**n texts of n shingles.
     """
-    return np.unique((word_shingle_hashes(text or "", words) >> np.uint64(32)).astype(np.uint32))
+    return _below(np.unique((word_shingle_hashes(text or "", words) >> np.uint64(32)).astype(np.uint32)), share)
+
+
+def _below(hashes: np.ndarray, share: float) -> np.ndarray:
+    return hashes[: max(1, np.searchsorted(hashes, share * 2**32))]
 
 
-def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def merge(a: np.ndarray, b: np.ndarray, share: float = KEPT_SHARE) -> np.ndarray:
     """The sketch of two texts taken together (without shingles that span both)."""
-    return np.union1d(a, b)
+    return _below(np.union1d(a, b), share)
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the smaller text's shingles found in the other, from 0 to 1.
+    """Share of the smaller text's shingles found in the other, from 0 to 1, by their sketches.
 
     Two empty sketches are alike (1); an empty and another are not (0).
     """

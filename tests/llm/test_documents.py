@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 import numpy as np
 
-from strataspark.llm import line_dedup, quality_model, quality_rules, simhash, sketches, toxicity
+from strataspark.llm import jobs, line_dedup, quality_model, quality_rules, simhash, sketches, toxicity
 from strataspark.llm.components import connected_components
 
 
@@ -61,12 +62,45 @@ def test_sketches_estimate_containment():
 def test_short_texts_are_found_in_long_ones():
     rng = random.Random(7)
     words = prose(rng, 5000).split()
-    whole = sketches.sketch(" ".join(words))
+    whole, every = (sketches.sketch(" ".join(words), share=share) for share in (sketches.KEPT_SHARE, 1.0))
+    missed = []
     for n in range(5, 31):
         for at in rng.sample(range(len(words) - n), 20):
-            part = sketches.sketch(" ".join(words[at : at + n]))
-            assert sketches.containment(part, whole) == 1
+            text = " ".join(words[at : at + n])
+            assert sketches.containment(sketches.sketch(text, share=1.0), every) == 1
+            found = sketches.containment(sketches.sketch(text), whole)
+            assert found in (0, 1)
+            missed += [n] * (found == 0)
         assert sketches.containment(sketches.sketch(prose(rng, n)), whole) < 0.1
+    # Half of the texts of one shingle have no hash below the threshold, and ever fewer longer ones.
+    assert len(missed) < 40 and max(missed) < 16
+
+
+def test_sketches_merge_like_texts():
+    rng = random.Random(9)
+    for n, m in [(0, 0), (0, 7), (5, 5), (6, 900), (400, 300)]:
+        a, b = prose(rng, n), prose(rng, m)
+        hashes = np.union1d(sketches.sketch(a, share=1.0), sketches.sketch(b, share=1.0))
+        kept = hashes[hashes < 2**31]
+        assert np.array_equal(sketches.merge(sketches.sketch(a), sketches.sketch(b)), kept if len(kept) else hashes[:1])
+
+
+def test_each_document_is_compared_with_its_edited_copy_and_successor(spark, tmp_path):
+    rng = random.Random(10)
+    texts = [prose(rng, rng.randint(0, 300)) for _ in range(60)] + [None, "", "a", "\U0001f600 wide"]
+    # Ids made up for the test, with gaps and in no order.
+    rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.document_fingerprints(spark, str(tmp_path)).collect()}
+    ordered = [(i, t or "") for i, t in sorted(rows)]
+    assert len(got) == len(rows)
+    for (doc_id, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        half = len(text) // 2
+        edited, row = text[: len(text) - half] + after[:half], got[doc_id]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert np.array_equal(sketches.decode(row.fingerprint), sketches.sketch(text))
+        assert row.near_edited == sketches.containment(sketches.sketch(text), sketches.sketch(edited))
+        assert row.near_next == sketches.containment(sketches.sketch(text), sketches.sketch(after))
 
 
 def test_one_line_of_each_group_stays(spark):
