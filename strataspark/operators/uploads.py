@@ -82,6 +82,11 @@ def orphan_picks(picks: DataFrame, uploads: DataFrame) -> DataFrame:
     return picks_per_upload(picks).join(listed, "upload_id", "left_anti")
 
 
+def unlisted_picks(picks: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The raw picks of uploads that the manifest does not list, unchanged."""
+    return picks.join(uploads.select("upload_id").distinct(), "upload_id", "left_anti").select(picks.columns)
+
+
 def empty_uploads(uploads: DataFrame, picks: DataFrame) -> DataFrame:
     """Manifest entries whose file delivered no picks."""
     delivered = picks.select("upload_id").distinct()

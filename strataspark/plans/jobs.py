@@ -235,7 +235,11 @@ def line_profile_smoothing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_leveling_job(spark: SparkSession, folder: str) -> DataFrame:
-    return lines.line_leveling(_points(spark, folder))
+    """Estimate each line's depth offset and store the levelled points as ``survey.leveled_points``."""
+    points = _points(spark, folder)
+    offsets = store_and_read_back(lines.line_leveling(points), "survey.line_offsets")
+    replace_table(lines.apply_line_offsets(points, offsets), "survey.leveled_points")
+    return offsets
 
 
 # --- deliveries and the upload manifest ---------------------------------------------
@@ -287,9 +291,14 @@ def reupload_pick_changes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_upsert_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every upload into a processed table keyed by file, keeping latest versions."""
-    table_path = f"{run_root(spark, folder)}/upserted_points"
-    return upsert_latest_files(spark, _picks(spark, folder), _uploads(spark, folder), table_path, reset=True)
+    """Merge every upload into a processed table keyed by file, keeping latest versions.
+
+    Picks of uploads missing from the manifest are set aside in a table of their own, to be
+    merged once their upload is listed.
+    """
+    picks, manifest = _picks(spark, folder), _uploads(spark, folder)
+    replace_table(uploads.unlisted_picks(picks, manifest), "survey.unlisted_picks")
+    return upsert_latest_files(spark, picks, manifest, f"{run_root(spark, folder)}/upserted_points", reset=True)
 
 
 # --- summaries, models ---------------------------------------------------------------

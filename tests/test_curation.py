@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strataspark.functions.projection import add_lon_lat, move_to_zone
 from strataspark.operators.uploads import add_catalogue_entry
+from strataspark.plans import jobs
 from strataspark.plans.curation import curate_points
 from strataspark.plans.upsert import clean_latest
 from strataspark.sources.files import read_report
@@ -42,3 +43,20 @@ def test_points_without_a_usable_position_are_set_aside(spark, odd_folder, scrat
     assert master.count() == master.distinct().count()
     again = curate_points(points.limit(0), surveys, "survey.master_points_test", review, f"{scratch_dir}/points")
     assert again.isEmpty() and read_report(spark, review).isEmpty()
+
+
+def test_unlisted_picks_are_set_aside(spark, small_folder):
+    jobs.ingest_upsert_by_file_job(spark, small_folder)
+    picks = read_table(spark, small_folder, "depth_picks")
+    aside = spark.table("survey.unlisted_picks")
+    counts = {r.upload_id: r.n_rows for r in jobs.orphan_picks_job(spark, small_folder).collect()}
+    assert counts and counts == {r.upload_id: r["count"] for r in aside.groupBy("upload_id").count().collect()}
+    assert aside.columns == picks.columns
+
+
+def test_levelled_points_are_stored(spark, small_folder):
+    offsets = {(r.survey_name, r.survey_line): r.line_offset for r in jobs.line_leveling_job(spark, small_folder).collect()}
+    points = spark.table("survey.leveled_points").collect()
+    assert len(points) == jobs.clean_points_job(spark, small_folder).count()
+    for row in points:
+        assert row.leveled_depth == row.depth + offsets.get((row.survey_name, row.survey_line), 0.0)
