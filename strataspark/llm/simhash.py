@@ -1,13 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and deletion-variant signatures.
 
-Fingerprints of 64 bits link when they differ in few bits. Cut into (distance + 2) / 2
-segments, two such fingerprints agree in one segment up to a single bit. So each segment is
-indexed once per bit with that bit struck out, equal variants are joined, and the whole
-fingerprints are then compared.
+Fingerprints of 64 bits link when they differ in few bits. Cut into distance / 2 + 1 segments,
+two such fingerprints agree in one segment up to a single bit. So each segment is indexed once
+per bit with that bit struck out, equal variants are joined, and the whole fingerprints are then
+compared. Of a large corpus, many fingerprints share a segment by chance. There the cuts are finer
+and several segments together make a longer key.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -51,40 +54,62 @@ def fingerprints(shingle: int):
     return simhash
 
 
-def _segments(distance: int) -> list[tuple[int, int]]:
-    """(lowest bit, bits) of the segments; in one of them at most one bit differs."""
-    n = max(2, distance // 2 + 1)
-    cuts = [64 * i // n for i in range(n + 1)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _masks(cuts: int, joined: int) -> list[int]:
+    """The bits of every choice of ``joined`` out of ``cuts`` segments."""
+    edges = [64 * i // cuts for i in range(cuts + 1)]
+    segments = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
+    return [sum(chosen) for chosen in combinations(segments, joined)]
+
 
+def layouts(distance: int) -> list[tuple[int, int]]:
+    """(segments, how many of them make a key) for which linked fingerprints have a key that
+    differs in one bit at most: on average over all keys, they differ in less than two."""
+    return [(joined * distance // 2 + 1, joined) for joined in (1, 2, 3)] if distance > 1 else [(2, 1)]
 
-def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
-    """Links ``a`` < ``b`` between distinct values of ``prints.print`` within ``distance`` bits."""
-    segments = _segments(distance)
-    part = lambda value, low, bits: F.shiftrightunsigned(value, low).bitwiseAND(F.lit((1 << bits) - 1))
-    variants = [
-        (part(F.col("print"), low, bits).bitwiseAND(F.lit((1 << bits) - 1 - (1 << i))) * 64 + i) * len(segments) + s
-        for s, (low, bits) in enumerate(segments)
-        for i in range(bits)
-    ]
-    indexed = prints.select("print", F.explode(F.array(*variants)).alias("variant"))
+
+def _cheapest(distance: int, prints: int) -> tuple[int, int]:
+    """The layout with the fewest index rows and candidates for this many fingerprints.
+
+    Longer keys take more rows each but bring fewer strangers together.
+    """
+
+    def cost(layout: tuple[int, int]) -> float:
+        masks = _masks(*layout)
+        return sum(m.bit_count() * (1 + prints / 2 ** m.bit_count()) for m in masks)
+
+    return min(layouts(distance), key=cost)
+
+
+def similar_fingerprints(prints: DataFrame, distance: int, layout: tuple[int, int] | None = None) -> DataFrame:
+    """Links ``a`` < ``b`` between distinct values of ``prints.print`` within ``distance`` bits.
+
+    ``layout`` is one of ``layouts``; all give the same links. By default it follows the number
+    of fingerprints.
+    """
+    masks = _masks(*(layout or _cheapest(distance, prints.count())))
+    struck = [_signed(m & ~(1 << i)) for m in masks for i in range(64) if m >> i & 1]
+    variant = lambda value, mask: F.xxhash64(value.bitwiseAND(mask), mask)
+    indexed = prints.select("print", F.explode(F.lit(struck)).alias("mask")).select("print", variant(F.col("print"), F.col("mask")).alias("variant"))
     a, b = indexed.alias("a"), indexed.alias("b")
     differ = F.col("a.print").bitwiseXOR(F.col("b.print"))
     # Several variants can bring the same two together: only the first of them counts. That is
-    # the variant of the differing bit, or of bit 0, in the first segment with one bit at most.
+    # the first key with one differing bit at most, with this bit, or else its lowest, struck out.
     first: Column = F.lit(None).cast("long")
-    for s, (low, bits) in reversed(list(enumerate(segments))):
-        mine = part(differ, low, bits)
-        at = F.when(mine == 0, 0).otherwise(F.round(F.log2(mine.cast("double"))).cast("long"))
-        first = F.when(F.bit_count(mine) <= 1, at * len(segments) + s).otherwise(first)
+    for mask in reversed(masks):
+        mine, lowest = differ.bitwiseAND(F.lit(_signed(mask))), F.lit(_signed(mask & -mask))
+        first = F.when(F.bit_count(mine) <= 1, F.lit(_signed(mask)).bitwiseXOR(F.when(mine == 0, lowest).otherwise(mine))).otherwise(first)
     same = (F.col("a.variant") == F.col("b.variant")) & (F.col("a.print") < F.col("b.print"))
-    counted = F.col("a.variant") % (64 * len(segments)) == first
-    links = a.join(b, same & (F.bit_count(differ) <= distance) & counted)
+    links = a.join(b, same & (F.bit_count(differ) <= distance) & (F.col("a.variant") == variant(F.col("a.print"), first)))
     return links.select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
 def _components(prints: DataFrame, distance: int) -> DataFrame:
     """``prints``, one row for each ``print``, with the ``component`` of linked fingerprints."""
+    prints = store(prints)
     groups = store(connected_components(similar_fingerprints(prints.select("print"), distance)))
     return prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import xxhash
 
 from strataspark.llm import jobs, line_dedup, quality_model, quality_rules, simhash, sketches, toxicity
 from strataspark.llm.components import connected_components
@@ -22,6 +23,16 @@ def test_similar_fingerprints_finds_all_links(spark):
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
     got = {(r.a, r.b) for r in simhash.similar_fingerprints(spark.createDataFrame([(v,) for v in signed], "print long"), 4).collect()}
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
+    prints = spark.createDataFrame([(v,) for v in signed], "print long")
+    for distance in (0, 1, 3, 4):
+        linked = sorted((a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= distance)
+        for layout in simhash.layouts(distance):
+            assert sorted(map(tuple, simhash.similar_fingerprints(prints, distance, layout).collect())) == linked
+
+
+def test_keys_get_longer_with_the_number_of_fingerprints():
+    few, many = (simhash._cheapest(4, n) for n in (100_000, 100_000_000))
+    assert (few, many) == ((3, 1), (5, 2))
 
 
 def test_one_row_of_each_group_of_documents_stays(spark):
@@ -169,11 +180,85 @@ def test_prior_is_estimated_and_bad_text_scores_low():
     rng = np.random.default_rng(3)
     n = quality_model.N_FEATURES
     good, bad = (rng.normal(m, 1, (k, n)) for m, k in ((0, 4000), (1.5, 600)))
-    model = quality_model.QualityModel(good[:2000], np.r_[good[2000:], bad])
-    assert abs(model.prior - 2000 / 2600) < 0.1
+    good, mixed = good[:2000], np.r_[good[2000:], bad]
+    scale = quality_model.Scale(np.r_[good, mixed])
+    halves = [np.arange(len(rows)) % 2 for rows in (good, mixed)]
+    separation = quality_model.Separation(scale(good), halves[0], scale(mixed), halves[1])
+    prior = separation.prior(np.bincount(separation.levels(scale(mixed), halves[1]), minlength=82))
+    assert abs(prior - 2000 / 2600) < 0.1
+    model = quality_model.QualityModel(good, mixed, prior, scale)
     assert (model.scores(rng.normal(0, 1, (500, n))) > 0.5).mean() > 0.95 and (model.scores(rng.normal(1.5, 1, (500, n))) < 0.5).mean() > 0.95
 
 
+def test_quality_is_learned_from_good_examples_alone(spark):
+    rng = random.Random(16)
+    # Made-up documents: sentences, or strings of signs and numbers; a third of them is bad.
+    kinds = [rng.random() < 0.67 for _ in range(900)]
+    texts = [". ".join(prose(rng, 12).capitalize() for _ in range(6)) if good else " ".join(rng.choices(["##", "$ 77", "buy", "|||", "0x3f"], k=60)) for good in kinds]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "no id"), (901, None), (902, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(good)) for i, good in enumerate(kinds) if i % 3 == 0], "doc_id long, quality int")
+    model = quality_model.fit(docs, labels)
+    assert abs(model.prior - 0.67) < 0.12
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", model.column()("text").alias("score")).collect()}
+    assert all((scores[i] >= 0.3) == good for i, good in enumerate(kinds)) and scores[901] == scores[902]
+    # Without any example or any document there is nothing to learn, and all texts score alike.
+    for some_docs, some_labels in ((docs, labels.limit(0)), (docs.limit(0), labels)):
+        assert quality_model.fit(some_docs, some_labels).prior == 0.5
+
+
+def plain_fingerprint(text: str | None, shingle: int = 4) -> int:
+    lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    runs = [words[i : i + shingle] for i in range(max(1, len(words) - shingle + 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(" ".join(run).encode(), 42) for run in runs]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_groups_of_near_duplicates_against_all_pairs(spark):
+    rng = random.Random(17)
+    texts = [None, "", " \n", "One", "one", "a b c", "A B C D", "\u00c9t\u00e9 \u00e9t\u00e9"]
+    for _ in range(25):
+        words = prose(rng, rng.randint(3, 400)).split()
+        for _ in range(5):
+            texts.append(" ".join(words))
+            words[rng.randrange(len(words))] = "Changed"
+    ids = rng.sample(range(-300, 3000), len(texts))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, component string")
+    prints = [plain_fingerprint(t) for t in texts]
+    component = list(ids)
+    for i, a in enumerate(prints):
+        for j, b in enumerate(prints[:i]):
+            if (a ^ b).bit_count() <= 4 and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    got = {(r.doc_id, r.fingerprint % 2**64, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert got == set(zip(ids, prints, component, strict=True))
+    assert len(set(component)) < len(set(prints)) < len(ids)
+    assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_toxicity_follows_the_nearest_examples(spark):
+    rng = random.Random(18)
+    # Made-up documents; invented words stand for insults.
+    insults = ["zargle", "quimbo", "vexnit", "drolk"]
+    toxic = [rng.random() < 0.3 for _ in range(500)]
+    texts = [" ".join(rng.sample(w := prose(rng, 40).split() + (rng.choices(insults, k=4) if bad else []), len(w))) for bad in toxic]
+    docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, ""), (902, "plain words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic) if i % 2], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert len(got) == len(texts) + 3 and all((got[i].score >= 0.5) == bad for i, bad in enumerate(toxic))
+    assert got[900].score == got[901].score == got[902].score < 0.1 and not got[900].evidence
+    vocabulary = sorted({w for word in insults for w in (word, *(word[:n] + "*" for n in range(4, len(word))))})
+    counts = [[sum(w == v or v[-1] == "*" and len(w) >= len(v) and w.startswith(v[:-1]) for w in t.split()) for v in vocabulary] for t in texts]
+    weights = np.log(1 + (len(texts) + 3) / np.count_nonzero(counts, axis=0))
+    with np.errstate(divide="ignore"):
+        vectors = np.where(np.array(counts) > 0, 1 + np.log(counts), 0) * weights
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    for i in np.flatnonzero(toxic):
+        exact = sorted((vectors[1::2] @ vectors[i]).tolist(), reverse=True)[:3]
+        assert np.allclose([vectors[e] @ vectors[i] for e in got[i].evidence], exact)
+
+
 def test_block_max_search_is_exact():
     rng = random.Random(9)
     rows = [(i, i % 2, rng.choices(range(30), k=rng.randint(0, 6))) for i in range(600)]
