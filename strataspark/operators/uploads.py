@@ -100,11 +100,15 @@ def empty_uploads(uploads: DataFrame, picks: DataFrame) -> DataFrame:
 def duplicate_raw_rows(picks: DataFrame) -> DataFrame:
     """Groups of raw rows identical in every column (null equal to null), with their size.
 
-    Grouping on all columns is a hash aggregation with map-side combine, so a large
-    group of copies is reduced inside each task before the shuffle.
+    Rows of one upload and record number are told apart by which columns are null and two
+    64-bit hashes of the others, so only these numbers are shuffled, not the texts. They are
+    counted within each task first, which keeps a large group of copies small.
     """
+    names = [F.col(f"`{name}`") for name in picks.columns]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in names])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *names).alias(f"__hash{seed}") for seed in (1, 2)]
     return (
-        picks.groupBy(*picks.columns)
+        picks.groupBy("upload_id", "record_no", *hashes)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("upload_id", "record_no", "copies")

@@ -18,18 +18,12 @@ from strataspark.operators.cleaning import clean_points
 from strataspark.operators.uploads import current_uploads
 from strataspark.plans.lineage import cut_lineage
 from strataspark.schema import PROCESSED_COLUMNS
+from strataspark.sources.files import exists
 
 UPSERT_COLUMNS = ("upload_id", "file_stem", "record_no") + PROCESSED_COLUMNS
 MERGE_COLUMN = "merge_batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def clean_latest(picks: DataFrame, uploads: DataFrame) -> DataFrame:
     """Cleaned picks of current file versions, with upload_id, file_stem and record_no."""
     latest = current_uploads(uploads)
@@ -60,7 +54,7 @@ def merge_uploads(spark: SparkSession, picks: DataFrame, uploads: DataFrame, tab
     """
     incoming = clean_latest(picks, uploads).withColumn(MERGE_COLUMN, F.lit(int(merge_id)))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if reset or not _exists(spark, table_path):
+    if reset or not exists(spark, table_path):
         incoming.repartition("file_stem").write.mode("overwrite").partitionBy("file_stem").parquet(table_path)
         return
     touched = incoming.select("file_stem").distinct()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from strataspark.operators.cleaning import clean_points_sql
 from strataspark.operators.uploads import _MANIFEST_SQL, file_versions, latest_upload_per_file
 from strataspark.plans.publish import publish_reports
-from strataspark.plans.upsert import _exists, clean_latest, merge_uploads, read_upserted
+from strataspark.plans.upsert import clean_latest, merge_uploads, read_upserted
 from strataspark.schema import PROCESSED_COLUMNS
-from strataspark.sources.files import read_report, write_report
+from strataspark.sources.files import exists, read_report, write_report
 
 #: Marks the rows that a withdrawal put back in the table.
 WITHDRAWAL_MERGE = -1
@@ -20,7 +20,7 @@ WITHDRAWAL_MERGE = -1
 
 def standing_uploads(spark: SparkSession, uploads: DataFrame, register: str) -> DataFrame:
     """``uploads`` without those in the ``register`` of withdrawn ones: what merges should be given."""
-    if not _exists(spark, register):
+    if not exists(spark, register):
         return uploads
     return uploads.join(read_report(spark, register).select("upload_id"), "upload_id", "left_anti").select(uploads.columns)
 
@@ -61,7 +61,7 @@ def withdraw_uploads(picks: DataFrame, uploads: DataFrame, faulty: DataFrame, ta
     fallen_back = files.where("upload_after <> upload_before").select(F.col("upload_after").alias("upload_id")).join(held, "upload_id", "left_anti")
     merge_uploads(spark, picks.join(fallen_back, "upload_id", "left_semi"), after, table_path, WITHDRAWAL_MERGE)
     publish_reports(read_upserted(spark, table_path, after, schema).select(*PROCESSED_COLUMNS), report_dir)
-    known = read_report(spark, register).union(gone) if _exists(spark, register) else gone
+    known = read_report(spark, register).union(gone) if exists(spark, register) else gone
     write_report(known, register)
 
     found = files.join(counts(after).withColumnRenamed("rows", "rows_after"), "file_stem", "left")

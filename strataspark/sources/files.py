@@ -100,6 +100,20 @@ def write_report(df: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which may hold wildcards, names any file or folder."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(at)
+    return found is not None and len(found) > 0
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a finished folder, in one step on file systems that can."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if not at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(at(path), at(target)):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def _switch(spark: SparkSession, new: str, path: str, replaced: str) -> None:
     """Put the folder ``new`` in the place of ``path``, which moves to ``replaced`` if it exists."""
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -44,13 +44,36 @@ def replace_table(df: DataFrame, qualified: str = DEFAULT_TABLE) -> None:
 
     Each version is written to a new folder beside the database's tables, and the name is
     pointed at it only after the write has succeeded, so a failed write leaves the old
-    table as it was. Files of earlier versions stay until they are cleaned up by hand.
+    table as it was. With unchanged columns the name exists all the time. Files of earlier
+    versions stay until they are cleaned up by hand.
     """
     spark = df.sparkSession
     location = _new_version(spark, qualified)
     df.write.parquet(location)
+    if spark.catalog.tableExists(qualified) and _can_move(spark, qualified, location):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(qualified)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(qualified, location, "parquet")
+    # Sub-folders belong to the table, so rows can be added a whole folder at a time.
+    spark.catalog.createTable(qualified, location, "parquet", recursiveFileLookup="true")
+
+
+def _can_move(spark: SparkSession, qualified: str, location: str) -> bool:
+    """Whether the table takes the files in ``location`` as they are: same columns, no partitions,
+    and made to read sub-folders."""
+    options = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Storage Properties' and lower(data_type) like '%recursivefilelookup=true%'")
+    if options.isEmpty():
+        return False
+    columns = spark.catalog.listColumns(qualified)
+    written = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(location).schema]
+    return written == [(c.name, c.dataType) for c in columns] and not any(c.isPartition for c in columns)
+
+
+def table_location(spark: SparkSession, qualified: str) -> str:
+    """The folder that holds the files of a table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'")
+    return details.first().data_type.rstrip("/")
 
 
 def store_and_read_back(df: DataFrame, qualified: str = DEFAULT_TABLE) -> DataFrame:
