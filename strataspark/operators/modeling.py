@@ -137,7 +137,8 @@ def depth_surface_grid(points: DataFrame, cell_size: float = 1000.0, radius: int
                        power: float = 2.0) -> DataFrame:
     """Each boundary's depth on a regular grid, filling empty cells by inverse distance.
 
-    Picks are averaged per (boundary, age type, grid cell) of ``cell_size`` metres. Every
+    Picks are averaged per (boundary, age type, grid cell) of ``cell_size`` metres. Cells count
+    from the origin in both directions, so those below it have negative numbers. Every
     cell within ``radius`` cells of an occupied one receives the inverse-distance
     weighted mean of the occupied cells in that window (distance between cell centres,
     weight ``1/d^power``); an occupied cell keeps its own mean. The stencil has a fixed
@@ -145,7 +146,7 @@ def depth_surface_grid(points: DataFrame, cell_size: float = 1000.0, radius: int
     """
     keys = ["boundary_name", "age_type"]
     usable = points.where(_finite("easting", "northing", "depth")).select(
-        *keys, bin_index("easting", cell_size).alias("cx"), bin_index("northing", cell_size).alias("cy"), "depth"
+        *keys, *[F.floor(F.col(c) / cell_size).try_cast("int").alias(name) for c, name in (("easting", "cx"), ("northing", "cy"))], "depth"
     ).where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
     cells = usable.groupBy(*keys, "cx", "cy").agg(F.avg("depth").alias("cell_depth"), F.count(F.lit(1)).alias("n"))
     offsets = [(dx, dy) for dx in range(-radius, radius + 1) for dy in range(-radius, radius + 1)]

@@ -176,6 +176,17 @@ def test_depth_surface_grid_keeps_picked_cells(points):
     assert grid.where(F.col("filled")).count() > 0
 
 
+def test_depth_surface_has_no_gap_at_the_origin(spark):
+    # Made-up picks on both sides of zero.
+    places = [(-1500.0, -0.5), (-1.0, 999.0), (0.0, -1000.0), (2500.0, 10.0)]
+    points = spark.createDataFrame([("b", "TOP", e, n, 10.0 * i) for i, (e, n) in enumerate(places)], "boundary_name string, age_type string, easting double, northing double, depth double")
+    own = {r.depth: r for r in modeling.depth_surface_grid(points, cell_size=1000.0).where("not filled").collect()}
+    assert len(own) == len(places)
+    for i, (easting, northing) in enumerate(places):
+        row = own[10.0 * i]
+        assert -500 <= easting - row.centre_easting < 500 and -500 <= northing - row.centre_northing < 500
+
+
 def test_depth_domains_cover_points(points):
     out = modeling.depth_domain_clusters(points, k=4)
     finite = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()
