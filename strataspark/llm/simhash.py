@@ -103,7 +103,9 @@ def similar_fingerprints(prints: DataFrame, distance: int, layout: tuple[int, in
         mine, lowest = differ.bitwiseAND(F.lit(_signed(mask))), F.lit(_signed(mask & -mask))
         first = F.when(F.bit_count(mine) <= 1, F.lit(_signed(mask)).bitwiseXOR(F.when(mine == 0, lowest).otherwise(mine))).otherwise(first)
     same = (F.col("a.variant") == F.col("b.variant")) & (F.col("a.print") < F.col("b.print"))
-    links = a.join(b, same & (F.bit_count(differ) <= distance) & (F.col("a.variant") == variant(F.col("a.print"), first)))
+    # Each fingerprint has dozens of index rows, which size estimates don't know of: without the
+    # hint, Spark could send the whole index through the driver to broadcast it.
+    links = a.join(b.hint("merge"), same & (F.bit_count(differ) <= distance) & (F.col("a.variant") == variant(F.col("a.print"), first)))
     return links.select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 

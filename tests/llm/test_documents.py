@@ -30,6 +30,12 @@ def test_similar_fingerprints_finds_all_links(spark):
             assert sorted(map(tuple, simhash.similar_fingerprints(prints, distance, layout).collect())) == linked
 
 
+def test_index_of_fingerprints_is_not_broadcast(spark, capsys):
+    simhash.similar_fingerprints(spark.range(1000).toDF("print"), 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_keys_get_longer_with_the_number_of_fingerprints():
     few, many = (simhash._cheapest(4, n) for n in (100_000, 100_000_000))
     assert (few, many) == ((3, 1), (5, 2))
