@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strataspark.llm.stored import store
+from strataspark.plans.stored import store
 
 #: Vectors in a tile and anchors in a block: what one task holds at a time.
 TILE, BLOCK = 16_384, 4_096

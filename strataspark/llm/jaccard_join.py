@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strataspark.llm.components import connected_components
+from strataspark.plans.components import connected_components
 from strataspark.llm.shingles import mix, word_shingle_hashes
-from strataspark.llm.stored import store
+from strataspark.plans.stored import store
 
 #: A segment is costly if it would bring together a set and more others than this.
 COSTLY = 64

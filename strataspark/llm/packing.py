@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strataspark.llm.encoding import read_definition, worker_encoder
-from strataspark.llm.stored import store
+from strataspark.plans.stored import store
 
 _ENCODED = "doc_id long, block int, block_start long, doc_tokens long, ids binary"
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strataspark.llm.stored import store
+from strataspark.plans.stored import store
 from strataspark.llm.text_features import N_FEATURES, text_features
 
 _HIDDEN, _STEPS, _BATCH, _RATE = 24, 1500, 512, 0.01

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strataspark.llm.stored import store
+from strataspark.plans.stored import store
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Beginnings of words that count as terms, in letters.

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from strataspark.llm.components import connected_components
+from strataspark.plans.components import connected_components
 
 
 def test_components_of_chains_stars_and_repeats(spark):

@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 from strataspark.llm import jobs, line_dedup, quality_model, quality_rules, simhash, sketches, toxicity
-from strataspark.llm.components import connected_components
+from strataspark.plans.components import connected_components
 
 
 def prose(rng: random.Random, n: int) -> str:

@@ -131,6 +131,13 @@ def test_connected_cells_long_chain(spark):
     assert got == _components(set(chain))
 
 
+def test_size_estimate_of_clusters_does_not_grow_with_their_length(spark):
+    # Planning handles estimates of thousands of digits otherwise, and runs out of memory.
+    chain = spark.range(300).selectExpr("int(id) as grid_x", "int(id) as grid_y")
+    estimate = cells.connected_cells(chain)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 2**200
+
+
 def test_line_leveling_matches_least_squares(spark):
     # Made-up crossovers: three lines cross in four cells with known offsets.
     true = {("S", 1): 0.0, ("S", 2): 5.0, ("T", 7): -3.0}
