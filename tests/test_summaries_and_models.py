@@ -157,6 +157,17 @@ def test_line_leveling_matches_least_squares(spark):
         assert out[key].rms_after < 1e-3 < out[key].rms_before
 
 
+def test_separate_sets_of_lines_settle_side_by_side(spark):
+    # Made-up chains of 2 to 7 lines, each crossing the next: a chain of n lines takes n - 1 steps.
+    rows = [(f"S{n}", i + j, i, n, 10.0 * n + (i + j) ** 2 * j, "B", "TOP") for n in range(2, 8) for i in range(n - 1) for j in (0, 1)]
+    pts = spark.createDataFrame(rows, "survey_name string, survey_line bigint, grid_x int, grid_y int, "
+                                      "depth double, boundary_name string, age_type string")
+    out = lines.line_leveling(pts, iterations=8).collect()
+    assert len(out) == 27 and all(r.rms_after < 1e-4 for r in out)
+    for n in range(2, 8):
+        assert abs(sum(r.line_offset for r in out if r.survey_name == f"S{n}")) < 1e-6
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_depth_model_beats_mean(spark, scale):
     import os
