@@ -45,11 +45,15 @@ def stream_ingest_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_restart_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the ingest straight after starting it, twice, then resume it to the end."""
+    """Stop the ingest straight after starting it, twice, then resume it to the end.
+
+    The runs that are stopped take one file at a time. The last one takes all that are left at
+    once, so that a backlog of many files does not become as many small batches.
+    """
     out, cp = _run_dirs(spark, folder, "ingest_restart")
     for _ in range(2):
         P.start_ingest(picks_source(spark, folder, 1), out, cp).stop()
-    _drain(P.start_ingest(picks_source(spark, folder, 1), out, cp))
+    _drain(P.start_ingest(picks_source(spark, folder), out, cp))
     return spark.read.parquet(out)
 
 

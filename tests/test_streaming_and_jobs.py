@@ -122,3 +122,23 @@ def test_stored_report_texts(spark, scratch_dir):
                    "empty": ("skipped", None), "broken": ("failed", None), "missing": ("failed", None)}
     assert spark.read.parquet(os.path.join(scratch_dir, "r/good")).count() == 1
     assert not os.path.exists(os.path.join(scratch_dir, "r/broken"))
+
+
+def test_restarted_ingest_takes_a_backlog_at_once(spark, scratch_dir):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from strataspark.plans.lineage import checkpoint_root
+    from strataspark.streaming import jobs as stream_jobs
+    from strataspark.streaming.pipelines import PICK_SCHEMA
+
+    # Made-up picks in ten files.
+    known = {"easting": "500000", "northing": "8000000", "elevation": "100", "aem_dem": "100", "depth": "10", "depth_confidence": "H"}
+    columns = [F.lit(known.get(f.name, "7")).cast(f.dataType).alias(f.name) if f.name != "record_no" else F.col("id").alias("record_no") for f in PICK_SCHEMA]
+    spark.range(0, 50, 1, 10).select(*columns).write.parquet(f"{scratch_dir}/depth_picks.parquet")
+    batches = lambda: set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/streams/ingest_restart/*/commits/[0-9]*"))
+    before = batches()
+    got = stream_jobs.ingest_restart_after_stop_job(spark, scratch_dir)
+    assert sorted(r.record_no for r in got.collect()) == list(range(50))
+    assert 0 < len(batches() - before) <= 4
