@@ -23,26 +23,26 @@ def pick_history(picks: DataFrame, uploads: DataFrame) -> DataFrame:
     at a version rebuild it. A version without picks ends all runs of its file. Picks whose
     upload is not in the manifest have no place in a file's history and are left out.
 
-    Picks are grouped once, by content. What a group gathers is its versions, whose number
-    re-uploads bound and not the number of picks.
+    Picks are shuffled and sorted once, by content and version. A run ends where the next version
+    is missing, and the latest start before that is its own, so no group is gathered in memory.
     """
     order = Window.partitionBy("file_stem").orderBy("uploaded_at", "upload_id")
     versions = file_versions(uploads).select(
-        "upload_id",
-        "file_stem",
-        F.struct(F.row_number().over(order).alias("version"), "upload_id", "uploaded_at", F.lead("uploaded_at").over(order).alias("replaced_at")).alias("v"),
-    )
-    held = picks.select("upload_id", *PICK_CONTENT_COLUMNS).join(versions, "upload_id")
-    runs = held.groupBy("file_stem", *PICK_CONTENT_COLUMNS).agg(F.sort_array(F.collect_set("v")).alias("vs"))
-    edge = lambda side: F.expr(f"filter(vs, (v, i) -> coalesce(get(vs, i {side} 1).version <> v.version {side} 1, true))")
-    spans = runs.select("file_stem", *PICK_CONTENT_COLUMNS, F.explode(F.arrays_zip(edge("-").alias("first"), edge("+").alias("last"))).alias("run"))
-    return spans.select(
-        "file_stem",
-        *PICK_CONTENT_COLUMNS,
-        F.col("run.first.upload_id").alias("first_upload_id"),
-        F.col("run.first.uploaded_at").alias("valid_from"),
-        F.col("run.last.replaced_at").alias("valid_to"),
+        "upload_id", "file_stem", "uploaded_at", F.row_number().over(order).alias("version"), F.lead("uploaded_at").over(order).alias("valid_to")
     )
+    pick = ["file_stem", *PICK_CONTENT_COLUMNS]
+    # Fractions are left out of both hashes, since equal ones can be stored differently (0 and -0).
+    exact = [name for name, kind in picks.dtypes if name in pick and kind not in ("double", "float")]
+    held = picks.select("upload_id", *PICK_CONTENT_COLUMNS).join(versions, "upload_id").repartition("file_stem", *exact)
+    # The hash comes first, so that sorting seldom has to compare whole picks.
+    same = Window.partitionBy("mixed", *pick).orderBy("version")
+    version, begun = F.col("version"), F.struct("version", "upload_id", "uploaded_at")
+    edges = held.withColumn("mixed", F.xxhash64("file_stem", *exact)).withColumns({
+        "first": F.when(F.coalesce(F.lag("version").over(same) < version - 1, F.lit(True)), begun),
+        "last": F.coalesce(F.lead("version").over(same) > version + 1, F.lit(True)),
+    })
+    runs = edges.withColumn("run", F.max("first").over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow))).where("last")
+    return runs.select(*pick, F.col("run.upload_id").alias("first_upload_id"), F.col("run.uploaded_at").alias("valid_from"), "valid_to")
 
 
 def anomaly_changes_since(picks: DataFrame, uploads: DataFrame, since: dt.datetime, threshold: float = 50.0) -> DataFrame:
