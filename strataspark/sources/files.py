@@ -29,8 +29,10 @@ EMPTY_TEXT_MARK = "\u0001"
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files under ``path``, grouped by their first line."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
-    # Lines of a block are numbered in order, so the least number in block 0 is the header.
-    heads = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    # Lines of a block are numbered in order, so the least number in block 0 is the header. It is
+    # found without the texts, which would have to be sorted.
+    first = lines.where("block = 0").groupBy("file").agg(F.min("at").alias("at"))
+    heads = lines.join(F.broadcast(first), ["file", "at"]).withColumnRenamed("value", "header")
     return [[unquote(f) for f in row.files] for row in heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()]
 
 
