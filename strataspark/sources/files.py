@@ -41,7 +41,11 @@ def _column_types(texts: DataFrame) -> dict[str, str]:
     checks = []
     for i, name in enumerate(texts.columns):
         c = F.col(f"`{name}`")
-        checks += [F.count(c).alias(f"n{i}"), F.count(F.when(c.rlike(r"^[+-]?\d+\z"), c.try_cast("bigint"))).alias(f"whole{i}"), F.count(c.try_cast("double")).alias(f"number{i}")]
+        # Numbers start with a digit, a sign or white space, all up to "9", or spell NaN or
+        # infinity. Other texts are told by their first letter, since failed casts are slow.
+        numeric = (F.ascii(c) <= ord("9")) | F.substring(c, 1, 1).isin(*"NnIi")
+        whole = (F.ascii(c) <= ord("9")) & c.rlike(r"^[+-]?\d+\z")
+        checks += [F.count(c).alias(f"n{i}"), F.count(F.when(whole, c.try_cast("bigint"))).alias(f"whole{i}"), F.count(F.when(numeric, c.try_cast("double"))).alias(f"number{i}")]
     seen = texts.agg(*checks).first()
     kind = lambda i: "bigint" if seen[f"whole{i}"] == seen[f"n{i}"] else "double" if seen[f"number{i}"] == seen[f"n{i}"] else "string"
     return {name: kind(i) if seen[f"n{i}"] else "string" for i, name in enumerate(texts.columns)}

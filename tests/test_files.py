@@ -13,6 +13,14 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert sorted((r.EASTING, r.NORTHING, r.flag, r.n) for r in df.collect()) == [(1.5, 20, "true", 7), (2.5, 30, "", None)]
 
 
+def test_numbers_are_known_by_every_spelling(spark, tmp_path):
+    # Made-up columns: numbers in all spellings that are read, and texts that begin like them.
+    columns = {"whole": ("+7", "-12"), "wide": ("9223372036854775808", "1"), "spaced": (" 1.5", "2 "), "named": ("nan", "-Infinity"), "inf": ("inf", ".5"), "power": ("1e5", "NaN"), "name": ("North", "inner"), "mixed": ("1.5", "n/a"), "late": ("3", "x4")}
+    (tmp_path / "a.csv").write_text("\n".join(",".join(row) for row in (columns, *zip(*columns.values(), strict=True))) + "\n")
+    kinds = dict(read_survey_csv(spark, str(tmp_path)).dtypes)
+    assert kinds == {"whole": "bigint", "wide": "double", "spaced": "double", "named": "double", "inf": "double", "power": "double", "name": "string", "mixed": "string", "late": "string"}
+
+
 def test_sample_is_the_same_for_any_split(spark):
     points = spark.range(20_000).selectExpr("'s' survey_name", "id * 0.1D longitude", "1D latitude", "2D depth", "'H' depth_confidence", "id record_no")
     one, many = (sorted(map(tuple, sample_points_for_map(points.repartition(n), 0.05).collect())) for n in (1, 7))
