@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from strataspark.functions.projection import DEFAULT_ZONE, add_lon_lat, central_
 from strataspark.operators.cleaning import add_grid_cells, sql_with_lon_lat
 from strataspark.operators.uploads import CATALOGUE_ENTRIES_SQL, add_catalogue_entry, plausible_position
 from strataspark.plans.publish import store_points
+from strataspark.plans.stored import store
 from strataspark.plans.upsert import INGEST_UPSERT_BY_FILE_SQL, UPSERT_COLUMNS
 from strataspark.sources.files import write_report
 from strataspark.sources.tables import store_and_read_back
@@ -42,9 +45,22 @@ def curate_points(points: DataFrame, surveys: DataFrame, table: str, review_path
     stored = store_points(placed.withColumn("usable", usable), work_path)
 
     write_report(stored.where("not usable").select(*points.columns, "zone"), review_path)
-    master = stored.where("usable").withColumn("survey_name", F.coalesce("entry.survey_name", "survey_name"))
-    master = add_grid_cells(move_to_zone(master, "zone"))
-    return store_and_read_back(master.select(*MASTER_COLUMNS).distinct(), table)
+    def restated(rows: DataFrame) -> DataFrame:
+        known = rows.withColumn("survey_name", F.coalesce("entry.survey_name", "survey_name"))
+        return add_grid_cells(move_to_zone(known, "zone")).select(*MASTER_COLUMNS)
+
+    alone, repeated = split_repeated(stored.where("usable"), ["upload_id", "record_no"])
+    return store_and_read_back(restated(alone).union(restated(repeated).distinct()), table)
+
+
+def split_repeated(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``keys`` occur once, and those whose keys occur again, null equal to null.
+
+    Only the second kind can hold equal rows, so the first need not be compared in full.
+    """
+    again = store(rows.groupBy(*keys).agg(F.count("*").alias("times")).where("times > 1")).alias("again")
+    same = reduce(and_, [F.col(f"rows.{k}").eqNullSafe(F.col(f"again.{k}")) for k in keys])
+    return rows.alias("rows").join(again, same, "left_anti"), rows.alias("rows").join(again, same, "left_semi")
 
 
 # --- reference SQL (DuckDB dialect) over views depth_picks, uploads and surveys ----------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strataspark.functions.projection import add_lon_lat, move_to_zone
 from strataspark.operators.uploads import add_catalogue_entry
 from strataspark.plans import jobs
-from strataspark.plans.curation import curate_points
+from strataspark.plans.curation import curate_points, split_repeated
 from strataspark.plans.upsert import clean_latest
 from strataspark.sources.files import read_report
 from strataspark.sources.tables import read_table
@@ -60,3 +60,10 @@ def test_levelled_points_are_stored(spark, small_folder):
     assert len(points) == jobs.clean_points_job(spark, small_folder).count()
     for row in points:
         assert row.leveled_depth == row.depth + offsets.get((row.survey_name, row.survey_line), 0.0)
+
+
+def test_only_rows_with_repeated_keys_are_compared_in_full(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (1, None, "d"), (2, None, "e"), (2, None, "e")], "upload_id long, record_no long, depth string")
+    alone, repeated = split_repeated(rows, ["upload_id", "record_no"])
+    assert sorted(r.depth for r in alone.collect()) == ["a", "d"]
+    assert sorted(r.depth for r in repeated.collect()) == ["b", "c", "e", "e"]
