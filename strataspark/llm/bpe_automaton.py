@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +42,8 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.labels = {i: bytes(letters[c] for c in token) for token, i in ids.items() if token not in self.special}
         self.labels |= {i: token.encode() for token, i in self.special.items()}
+        #: The labels in the order of their ids.
+        self.table = pa.array(map(self.labels.get, range(max(self.labels) + 1)), pa.binary())
         self.bytes = [0] * 256
         for letter, byte in letters.items():
             self.bytes[byte] = ids[letter]
@@ -48,6 +51,8 @@ class Vocabulary:
         #: (left token, right token) -> (order, merged token)
         self.order = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.merges = {(a, b): (i, merged) for i, (a, b, merged) in enumerate(self.order)}
+        #: The order of the merge of each two bytes, or -1.
+        self.byte_merges = np.array([[self.merges.get((a, b), (-1,))[0] for b in self.bytes] for a in self.bytes])
         # How byte-level tokenizers split words: contractions, letters, numbers, other signs
         # (each with one space before), and white space up to the last before a word.
         self.words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
@@ -60,31 +65,45 @@ class WordAutomaton:
     each word."""
 
     def __init__(self, words: list[bytes], vocabulary: Vocabulary):
-        up, token, below, final = [0], [-1], {}, {}
-        step: dict[int, int] = {}
+        """``words`` are distinct and in ascending order, so each shares its longest known path
+        with the word before it."""
+        up, read, branches, final = [0], bytearray(1), defaultdict(list), {}
+        before, path = b"", [0]
         for word in words:
-            state = 0
-            for byte in word:
-                arc = state << 8 | byte
-                if (there := step.get(arc)) is None:
-                    there = step[arc] = len(up)
-                    up.append(state)
-                    token.append(vocabulary.bytes[byte])
-                    if state:
-                        below.setdefault(state, []).append(there)
-                state = there
-            final[word] = state
-        self.up, self.token, self.final = up, token, final
-        self._merge(below, vocabulary)
-
-    def _merge(self, below: dict[int, list[int]], vocabulary: Vocabulary) -> None:
+            shared = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                shared += 1
+            start, first = path[shared], len(up)
+            new = range(first, first + len(word) - shared)
+            if new:
+                up.append(start)
+                up.extend(new[:-1])
+                read += word[shared:]
+                # A state's first branch is the state after it and is not listed.
+                if start and start + 1 != first:
+                    branches[start].append(first)
+            path[shared + 1 :] = new
+            final[word], before = path[-1], word
+        letters = np.frombuffer(read, np.uint8)
+        self.up, self.token, self.final = up, np.array(vocabulary.bytes)[letters].tolist(), final
+        self._merge(branches, self._first_merges(letters, vocabulary), vocabulary)
+
+    def _first_merges(self, letters: np.ndarray, vocabulary: Vocabulary) -> defaultdict[int, list[int]]:
+        """The states that end a pair of bytes with a merge, by the order of that merge."""
+        up = np.array(self.up)
+        orders = np.where(up > 0, vocabulary.byte_merges[letters[up], letters], -1)
+        states = np.argsort(orders, kind="stable")[np.count_nonzero(orders < 0) :]
+        found, starts = np.unique(orders[states], return_index=True)
+        edges, states = [*starts.tolist(), len(states)], states.tolist()
+        return defaultdict(list, {order: states[a:b] for order, a, b in zip(found.tolist(), edges, edges[1:], strict=False)})
+
+    def _merge(self, below: defaultdict[int, list[int]], due: defaultdict[int, list[int]], vocabulary: Vocabulary) -> None:
         """Compile the merges in order. A merge can only make way for later ones. States are
         numbered from the root outwards, so those of one merge run from left to right."""
         up, token, merge = self.up, self.token, vocabulary.merges.get
-        due: dict[int, list[int]] = {}
-        for state in range(1, len(up)):
-            if up[state] and (found := merge((token[up[state]], token[state]))):
-                due.setdefault(found[0], []).append(state)
+        last = len(up) - 1
         for order, (left, right, merged) in enumerate(vocabulary.order):
             for state in sorted(due.pop(order, ())):
                 middle = up[state]
@@ -94,12 +113,14 @@ class WordAutomaton:
                 token[state] = merged
                 if start:
                     if found := merge((token[start], merged)):
-                        due.setdefault(found[0], []).append(state)
-                    below.setdefault(start, []).append(state)
+                        due[found[0]].append(state)
+                    below[start].append(state)
+                if state < last and up[state + 1] == state and (found := merge((merged, token[state + 1]))):
+                    due[found[0]].append(state + 1)
                 for other in below.get(state, ()):
                     # Branches that have moved up since are still listed; their start tells.
                     if up[other] == state and (found := merge((merged, token[other]))):
-                        due.setdefault(found[0], []).append(other)
+                        due[found[0]].append(other)
 
     def tokens(self, word: bytes) -> list[int]:
         """The arcs from the root to the word's state."""
@@ -128,7 +149,7 @@ class AutomatonEncoder:
         parts = [v.specials.split(t) if v.specials and any(s in t for s in v.special) else [t] for t in texts]
         pieces = [[p if p in v.special else word_pieces(p) for p in part] for part in parts]
         known = self.known
-        new = {w for part in pieces for p in part if isinstance(p, list) for w in p if w not in known}
+        new = set().union(*(p for part in pieces for p in part if isinstance(p, list))).difference(known)
         split = {piece: v.words(piece) for piece in new}
         if words := {w for found in split.values() for w in found if w not in known}:
             self._compile(words)
@@ -142,7 +163,11 @@ class AutomatonEncoder:
         return ids
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.vocabulary.labels.__getitem__, ids.tolist())).decode(errors="replace")
+        labels = self.vocabulary.table.take(pa.array(ids))
+        if labels.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        # Arrow keeps the labels one after the other, which is the text.
+        return str(labels.buffers()[2] or b"", "utf-8", "replace")
 
 
 @lru_cache(maxsize=1)

@@ -43,6 +43,15 @@ def test_automaton_and_transducer_agree_with_the_library():
             assert token_counts.count_tokens(counter, text, chunk) == len(want), repr(text)
 
 
+def test_automaton_keeps_words_apart_that_begin_alike():
+    vocabulary = bpe_automaton.Vocabulary(read_definition(BYTE))
+    words = sorted({w[:n].encode() for w in ("internationalisation", "interest", "interests", "inner", "\u00e9t\u00e9s") for n in range(1, len(w) + 1)})
+    automaton, library = bpe_automaton.WordAutomaton(words, vocabulary), Tokenizer.from_file(BYTE)
+    assert [automaton.tokens(w) for w in words] == [library.encode(w.decode(), add_special_tokens=False).ids for w in words]
+    # Each path is stored once.
+    assert len(automaton.up) == 1 + len({w[:n] for w in words for n in range(1, len(w) + 1)})
+
+
 def test_perfect_hash_gives_each_key_its_own_slot():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
     tables = perfect_hash.build(keys)
