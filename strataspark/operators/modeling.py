@@ -12,9 +12,15 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from strataspark.functions.numeric import bin_index, is_finite
+from strataspark.plans.stored import store
 
 FEATURES = ("easting", "northing", "aem_dem")
 
+_DOMAIN_COLUMNS = (
+    "survey_name", "survey_line", "vertex", "boundary_name", "age_type", "easting", "northing",
+    "longitude", "latitude", "depth",
+)
+
 
 def _finite(*names: str):
     cond = F.lit(True)
@@ -114,13 +120,15 @@ def depth_domain_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter
 
     Spark ML's distributed k-means (k-means|| initialisation) runs in the JVM over all
     points with finite coordinates and depth, until the centres settle. Returns every such point with its domain
-    and the domain's size and mean depth.
+    and the domain's size and mean depth. Since fitting reads the points several times, they
+    are stored first, so whatever made them runs once. While the centres move, points are held
+    as blocks of numbers, which take a fraction of the memory that single vectors do.
     """
-    usable = points.where(_finite("easting", "northing", "depth"))
+    usable = store(points.where(_finite("easting", "northing", "depth")).select(*_DOMAIN_COLUMNS))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["easting", "northing", "depth"], outputCol="__raw"),
         StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
-        KMeans(featuresCol="__features", predictionCol="domain", k=k, seed=seed, maxIter=max_iter),
+        KMeans(featuresCol="__features", predictionCol="domain", k=k, seed=seed, maxIter=max_iter, solver="block"),
     ])
     model = pipeline.fit(usable)
     assigned = model.transform(usable).drop("__raw", "__features")
@@ -128,8 +136,7 @@ def depth_domain_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter
         F.count(F.lit(1)).alias("domain_points"), F.avg("depth").alias("domain_mean_depth")
     )
     return assigned.join(F.broadcast(stats), "domain").select(
-        "survey_name", "survey_line", "vertex", "boundary_name", "age_type", "easting", "northing",
-        "longitude", "latitude", "depth", "domain", "domain_points", "domain_mean_depth",
+        *_DOMAIN_COLUMNS, "domain", "domain_points", "domain_mean_depth",
     )
 
 

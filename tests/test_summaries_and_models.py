@@ -212,3 +212,17 @@ def test_depth_domains_cover_points(points):
                           & (F.abs("easting") < float("inf")) & (F.abs("northing") < float("inf")))
     assert out.count() == finite.count()
     assert out.select("domain").distinct().count() <= 4
+
+
+def test_depth_domains_read_points_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    columns = "'s' survey_name, id survey_line, id vertex, 'b' boundary_name, 'TOP' age_type, id % 7 * 1e3D easting, id % 5 * 1e3D northing, 140D longitude, -30D latitude, id % 11 * 1D depth"
+    points = spark.range(300).selectExpr(*columns.split(", "))
+    assert modeling.depth_domain_clusters(points.mapInArrow(watched, points.schema), k=3).count() == 300
+    assert read.value == 300
