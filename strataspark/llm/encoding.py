@@ -27,7 +27,7 @@ def word_pieces(text: str) -> list[str]:
 
 
 def spaced_pieces(text: str) -> list[str]:
-    """Pieces for tokenizers that compose characters and drop white space."""
+    """Pieces for tokenizers that compose characters, drop white space and part words from punctuation."""
     if not text.isascii():
         text = unicodedata.normalize("NFC", text)
     return text.replace("\n", " ").split(" ")
@@ -35,6 +35,8 @@ def spaced_pieces(text: str) -> list[str]:
 
 PIECES = {"words": word_pieces, "spaces": spaced_pieces}
 
+_PUNCTUATION = ".,;:!?"
+
 #: Longer pieces are encoded each time instead of being remembered.
 _LONGEST_KEPT = 64
 
@@ -45,7 +47,11 @@ class _Known(dict):
         self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
+        # No token reaches from a letter to a punctuation mark, so a word is asked for only once,
+        # whatever follows it. Some other letters turn into a letter and an accent in lower case.
+        word = piece.rstrip(_PUNCTUATION)
+        apart = word != piece and word[-1:].isascii() and word[-1:].isalpha()
+        ids = self[word] + self[piece[len(word) :]] if apart else self.encode(piece)
         if len(piece) <= _LONGEST_KEPT:
             self[piece] = ids
         return ids

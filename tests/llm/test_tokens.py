@@ -91,3 +91,12 @@ def test_shards_read_back_in_order_and_by_key(spark, scratch_dir, end_id, width)
 def test_count_column_takes_nulls(spark):
     docs = spark.createDataFrame([(None,), ("",), ("the cat",)], "text string")
     assert [r.n for r in docs.select(token_counts.count_column(docs, BYTE)(F.col("text")).alias("n")).collect()] == [0, 0, 2]
+
+
+def test_words_are_asked_for_once_whatever_follows():
+    encoder = TextEncoder(read_definition(WORD), "spaces")
+    library, asked = encoder.known.encode, []
+    encoder.known.encode = lambda piece: asked.append(piece) or library(piece)
+    text = "straße straße, straße. it's it's! 3. 'tis, x'. ?! a\u0301; e.g., e.g."
+    assert encoder(text) == library(text)
+    assert asked.count("straße") == 1 and not {"straße,", "straße.", "it's!"} & set(asked)
